@@ -122,62 +122,81 @@ def solve_ridge(m: Moments, alpha: float = 0.0) -> tuple[float, np.ndarray]:
     return float(my - mx @ w), w
 
 
-def _coordinate_descent(gram: np.ndarray, xy: np.ndarray, n: float, alpha: float, w0: np.ndarray | None = None,
-                        tol: float = 1e-10, max_sweeps: int = 100) -> np.ndarray:
-    """argmin (w'Gw - 2w'c)/(2n) + alpha |w|_1.
-
-    Cyclic coordinate descent finds the support and signs; the solution is then polished by
-    solving the optimality conditions on that support exactly and checking them off it, with
-    more sweeps whenever a check fails.
+def _lasso_violation(a: np.ndarray, q: np.ndarray, alpha: float, w: np.ndarray) -> float:
+    """Largest breach of the lasso optimality conditions, relative to alpha."""
+    g = q - a @ w
+    on = w != 0
+    breach = 0.0
+    if on.any():
+        breach = float(np.max(np.abs(g[on] - alpha * np.sign(w[on]))))
+    if (~on).any():
+        breach = max(breach, float(np.max(np.abs(g[~on]) - alpha)))
+    return breach / max(alpha, 1e-300)
+
+
+def _lasso_solve(a: np.ndarray, q: np.ndarray, alpha: float, w0: np.ndarray | None = None,
+                 tol: float = 1e-7, max_iter: int = 50000) -> np.ndarray:
+    """argmin w'Aw/2 - q'w + alpha |w|_1 for a small, possibly singular A.
+
+    ADMM (Boyd et al. 2011) splits the smooth and the L1 part; its linear step uses the
+    well-conditioned A + rho*I, so it converges where coordinate descent stalls on nearly
+    collinear columns. Every few hundred steps the support found so far is polished by solving
+    the optimality conditions on it exactly. ``w0`` warm-starts the iteration.
     """
-    d = len(xy)
-    a, q = gram / n, xy / n
-    w = np.zeros(d) if w0 is None else w0.astype(float).copy()
+    d = len(q)
+    # Unit-diagonal rescaling w = D v: the penalty becomes alpha * D_jj * |v_j| per column.
     diag = np.diag(a).copy()
-    usable = diag > 0
-    for _ in range(500):
-        for _ in range(max_sweeps):
-            delta = 0.0
-            for j in range(d):
-                if not usable[j]:
+    scale = np.where(diag > 0, 1.0 / np.sqrt(np.where(diag > 0, diag, 1.0)), 1.0)
+    a_s = a * np.outer(scale, scale)
+    q_s = q * scale
+    thresh = alpha * scale
+    rho = 1.0
+    inv = np.linalg.inv(a_s + rho * np.eye(d))
+    z = np.zeros(d) if w0 is None else np.asarray(w0, dtype=float) / scale
+    u = np.zeros(d)
+    best = z * scale
+    best_breach = _lasso_violation(a, q, alpha, best)
+    for it in range(1, max_iter + 1):
+        x = inv @ (q_s + rho * (z - u))
+        v = x + u
+        z = np.sign(v) * np.maximum(np.abs(v) - thresh / rho, 0.0)
+        u = v - z
+        if it % 50 == 0:
+            w = z * scale
+            for cand in (w, _polish(a, q, alpha, w)):
+                if cand is None:
                     continue
-                rho = q[j] - a[j] @ w + diag[j] * w[j]
-                new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
-                delta = max(delta, abs(new - w[j]) * np.sqrt(diag[j]))
-                w[j] = new
-            if delta <= tol:
+                breach = _lasso_violation(a, q, alpha, cand)
+                if breach < best_breach:
+                    best, best_breach = cand.copy(), breach
+            if best_breach <= tol:
                 break
-        support = np.flatnonzero(w)
-        if support.size == 0:
-            if np.all(np.abs(q) <= alpha * (1 + 1e-9) + 1e-15):
-                return w
-            continue
-        signs = np.sign(w[support])
-        try:
-            ws = np.linalg.solve(a[np.ix_(support, support)], q[support] - alpha * signs)
-        except np.linalg.LinAlgError:
-            return w
-        if np.any(np.sign(ws) != signs):
-            continue
-        cand = np.zeros(d)
-        cand[support] = ws
-        grad = q - a @ cand
-        off = np.setdiff1d(np.arange(d), support)
-        if off.size == 0 or np.all(np.abs(grad[off]) <= alpha * (1 + 1e-9) + 1e-15):
-            return cand
-        w = cand
-    return w
+    return best
+
+
+def _polish(a: np.ndarray, q: np.ndarray, alpha: float, w: np.ndarray) -> np.ndarray | None:
+    """Solve the optimality conditions on the support of w with its signs (None if empty)."""
+    support = np.flatnonzero(w)
+    if support.size == 0:
+        return None
+    signs = np.sign(w[support])
+    ws = np.linalg.lstsq(a[np.ix_(support, support)], q[support] - alpha * signs, rcond=None)[0]
+    out = np.zeros_like(w)
+    out[support] = ws
+    return out
 
 
 def solve_lasso(m: Moments, alpha: float, intercept: bool = True, w0: np.ndarray | None = None) -> tuple[float, np.ndarray]:
-    """argmin sum (y - b - xw)^2 / (2n) + alpha |w|_1; b unpenalized, or absent."""
+    """argmin sum (y - b - xw)^2 / (2n) + alpha |w|_1; b unpenalized, or absent.
+
+    ``w0`` warm-starts the solver, for instance from the next penalty of a grid."""
     n = m.n
     if intercept:
         sxx, sxy, _, mx, my = m.centered()
-        w = _coordinate_descent(sxx, sxy, n, alpha, w0)
+        w = _lasso_solve(sxx / n, sxy / n, alpha, w0)
         return float(my - mx @ w), w
     xx, xy, _ = m.raw()
-    return 0.0, _coordinate_descent(xx, xy, n, alpha, w0)
+    return 0.0, _lasso_solve(xx / n, xy / n, alpha, w0)
 
 
 def weights_frame(spark, names: Sequence[str], intercept: float | None, w: np.ndarray,
