@@ -12,6 +12,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,4 +76,5 @@ def write_single_csv(df: DataFrame, path: str, order: list[str], compression: st
 
 def write_lines(df: DataFrame, value: str, order: list[str], path: str) -> str:
     """Write one value per line without a header, in ``order``; part files follow range order."""
-    return save_attempt(df.orderBy(*order).select(df[value].cast("string").alias("value")), path, "text")
+    text = F.coalesce(F.col(value).cast("string"), F.lit(""))
+    return save_attempt(df.orderBy(*order).select(text.alias("value")), path, "text")
