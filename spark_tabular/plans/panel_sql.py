@@ -120,3 +120,9 @@ SELECT b.bin, lo0 + b.bin * (hi0 - lo0) / 20 AS lo, lo0 + (b.bin + 1) * (hi0 - l
        (SELECT count(*) FROM binned x WHERE x.bin = b.bin)::BIGINT AS n
 FROM bins b, bounds
 """
+
+STREAMING_HOURLY_CHART_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, charted_at) AS window_start, count(*)::BIGINT AS n_rows,
+       count(DISTINCT pid)::BIGINT AS n_stays, count(*) FILTER (WHERE Heartrate IS NOT NULL AND NOT isnan(Heartrate))::BIGINT AS n_heartrate
+FROM patient_steps GROUP BY 1
+"""

@@ -32,10 +32,9 @@ def build_session(master: str | None = None, app_name: str = "spark_tabular",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and saved tables (``spark.checkpoint.dir``)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The cluster-wide folder for checkpoints and saved tables (``spark.checkpoint.dir``, or
+    the folder set with ``SparkContext.setCheckpointDir``)."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
