@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,10 @@ GROUP = "_group"
 
 
 def _sum_arrays(parts: DataFrame, size: int) -> dict:
-    """Element-wise sums of the ``vec`` arrays per ``_group``: (groups x size) numbers."""
-    summed = (parts.select(GROUP, F.posexplode("vec").alias("pos", "val"))
-              .groupBy(GROUP, "pos").agg(F.sum("val").alias("val")).collect())
-    out: dict = {}
-    for r in summed:
-        out.setdefault(r[GROUP], np.zeros(size))[r["pos"]] = r["val"]
-    return out
+    """Element-wise sums of the ``vec`` arrays per ``_group`` (a tree aggregate in the JVM);
+    returns groups x ``size`` numbers."""
+    summed = parts.groupBy(GROUP).agg(Summarizer.sum(array_to_vector(F.col("vec"))).alias("s")).collect()
+    return {r[GROUP]: r["s"].toArray() for r in summed}
 
 
 @dataclass
