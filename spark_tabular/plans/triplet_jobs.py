@@ -202,3 +202,101 @@ def run_read_triplet_lines(spark: SparkSession, data_dir: str, out_dir: str | No
     parts = F.split(F.trim(F.col("value")), " +")
     return lines.select("line_no", parse_id(parts[0]).alias("a"), parse_id(parts[1]).alias("b"),
                         parse_id(parts[2]).alias("c"))
+
+
+def vector_problem(dim: int = DIM, variants: int = 6) -> F.Column:
+    """Why an embedding row is unusable, or NULL when it is valid."""
+    bad_value = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return (F.when(F.size("vector") != dim, f"vector does not have {dim} entries")
+            .when(bad_value, "missing, NaN or infinite entry")
+            .when(~F.col("variant").between(0, variants - 1), "variant out of range"))
+
+
+def run_ingest_item_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean vector per (item, variant); invalid rows and pairs whose valid rows disagree
+    are quarantined with a reason. Both tables are saved once per input folder."""
+    rows = read_table(spark, data_dir, "item_vectors").distinct().withColumn("reason", vector_problem())
+    valid = rows.where(F.col("reason").isNull()).drop("reason")
+    pairs = valid.groupBy("item_id", "variant").agg(F.min("vector").alias("lo"), F.max("vector").alias("hi"))
+    clean = pairs.where(F.col("lo") == F.col("hi")).select("item_id", "variant", F.col("lo").alias("vector"))
+    conflicts = (valid.join(pairs.where(F.col("lo") != F.col("hi")).select("item_id", "variant"), ["item_id", "variant"])
+                 .withColumn("reason", F.lit("different vectors for one item and variant")))
+    base = out_dir or job_dir(spark, "ingest_item_vectors",
+                              "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-100:])
+    materialize(rows.where(F.col("reason").isNotNull()).unionByName(conflicts), f"{base}/quarantine")
+    return materialize(clean, f"{base}/clean")
+
+
+def run_triplet_classifier(spark: SparkSession, data_dir: str, seed: int = 23, flip_seed: int = 21,
+                           rounds: int = 20, out_dir: str | None = None) -> DataFrame:
+    """A network on standardized [A, B, C] vectors predicting whether A is closer to B.
+
+    Training triplets with all vectors are split 80/10/10; half of each part is swapped
+    (label 0). The cut is chosen on validation by accuracy; validation and test accuracy and
+    the cut are reported; one 0/1 per test-cohort triplet is written in triplet_id order.
+    """
+    from spark_tabular.operators import networks as nn
+    from spark_tabular.operators.metrics import threshold_sweep
+    from spark_tabular.operators.splits import three_way_split
+
+    v = load_vectors(spark, data_dir)
+    mean, std = vec.position_stats(v)
+    z = v.select("item_id", vec.standardize_expr("vector", mean, std).alias("vector"))
+    train = load_triplets(spark, data_dir, "train").select("triplet_id", "a", "b", "c")
+    train = trip.attach_vectors(train, z, MEMBERS).where(
+        F.col("va").isNotNull() & F.col("vb").isNotNull() & F.col("vc").isNotNull()).select("triplet_id", "a", "b", "c")
+    parts = three_way_split(train, "triplet_id", seed).select("triplet_id", "part")
+    labelled = trip.flip(train, flip_seed).join(parts, "triplet_id")
+    feats = trip.attach_vectors(labelled, z, MEMBERS).select(
+        "triplet_id", "part", "label", F.concat("va", "vb", "vc").alias("x")).persist()
+    spec = nn.NetSpec(sizes=[3 * DIM, 128, 1], output="sigmoid", lr=0.003, epochs=3, rounds=rounds, seed=seed)
+    params = nn.train(feats.where(F.col("part") == "train"), "x", "label", spec, key="triplet_id",
+                      evaluate={"validation": feats.where(F.col("part") == "validation")})
+    scored = nn.predict_column(feats.where(F.col("part") != "train"), "x", params, "sigmoid", "triplet_id").join(
+        feats.select("triplet_id", "part", F.col("label").cast("double").alias("y")), "triplet_id")
+    cuts = [i / 100 for i in range(100)]
+    sweep = threshold_sweep(scored.where(F.col("part") == "validation"), "y", "score", cuts, metric="accuracy")
+    best = sweep.where("best").first()
+    test_acc = scored.where(F.col("part") == "test").agg(
+        F.avg(((F.col("score") >= best.cut).cast("double") == F.col("y")).cast("double")).alias("a")).first().a
+    # The test part in its original orientation: every triplet should be predicted 1.
+    original = trip.attach_vectors(train.join(parts.where(F.col("part") == "test"), "triplet_id"), z, MEMBERS)
+    unflipped = nn.predict_column(original.select("triplet_id", F.concat("va", "vb", "vc").alias("x")), "x", params,
+                                  "sigmoid", "triplet_id").agg(
+        F.avg((F.col("score") >= best.cut).cast("double")).alias("a")).first().a
+    report = {"cut": best.cut, "validation_accuracy": best.accuracy, "test_accuracy": test_acc,
+              "unflipped_test_accuracy": unflipped}
+    log.info("triplet classifier: %s", report)
+    target = out_dir or run_dir(spark, "triplet_classifier")
+    save_json_rows(spark, [report], target + "/report")
+    test = trip.attach_vectors(load_triplets(spark, data_dir, "test").select("triplet_id", "a", "b", "c"), z, MEMBERS)
+    ok = test.where(F.col("va").isNotNull() & F.col("vb").isNotNull() & F.col("vc").isNotNull())
+    preds = nn.predict_column(ok.select("triplet_id", F.concat("va", "vb", "vc").alias("x")), "x", params,
+                              "sigmoid", "triplet_id")
+    out = test.select("triplet_id").join(preds, "triplet_id", "left").select(
+        "triplet_id", (F.col("score") >= best.cut).cast("int").alias("pred"))
+    write_lines(out, "pred", ["triplet_id"], target + "/predictions")
+    return out
+
+
+def run_triplet_metric_embedding(spark: SparkSession, data_dir: str, rounds: int = 8,
+                                 out_dir: str | None = None) -> DataFrame:
+    """A shared 128 x 128 projection learned with the triplet margin loss on the item-disjoint
+    training part; test-cohort triplets are predicted by projected distance. Loss and distance
+    accuracy per round on train and validation are saved."""
+    from spark_tabular.operators import triplet_embedding as te
+
+    v = load_vectors(spark, data_dir)
+    target = out_dir or run_dir(spark, "triplet_metric_embedding")
+    split = run_item_disjoint_split(spark, data_dir, out_dir=target + "/split")
+    train = load_triplets(spark, data_dir, "train").select("triplet_id", "a", "b", "c").join(split, "triplet_id")
+    withv = trip.attach_vectors(train, v, MEMBERS).where(
+        F.col("va").isNotNull() & F.col("vb").isNotNull() & F.col("vc").isNotNull()).persist()
+    w, history = te.train_projection(withv.where(F.col("part") == "train"), DIM, rounds=rounds,
+                                     validation=withv.where(F.col("part") == "validation"))
+    save_json_rows(spark, [{"round": r, "split": s, "metric": m, "value": x} for r, s, m, x in history],
+                   target + "/history")
+    projected = v.select("item_id", te.project_column("vector", w).alias("vector"))
+    test = load_triplets(spark, data_dir, "test").select("triplet_id", "a", "b", "c")
+    d = trip.distances(trip.attach_vectors(test, projected, MEMBERS))
+    return d.select("triplet_id", trip.closer_to_b(F.col("d_ab"), F.col("d_ac")).alias("pred"))

@@ -83,3 +83,9 @@ SELECT item_id, (unnest(range(len(vector))) + 1)::INTEGER AS position, unnest(ve
 
 READ_TRIPLET_LINES_SQL = """
 SELECT (row_number() OVER (ORDER BY triplet_id) - 1)::BIGINT AS line_no, a, b, c FROM item_triplets"""
+
+INGEST_ITEM_VECTORS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM item_vectors),
+v AS (SELECT * FROM d WHERE len(vector) = 128 AND variant BETWEEN 0 AND 5
+      AND NOT list_bool_or(list_transform(vector, lambda x: x IS NULL OR isnan(x) OR isinf(x))))
+SELECT item_id, variant, min(vector) AS vector FROM v GROUP BY item_id, variant HAVING count(DISTINCT vector) = 1"""

@@ -105,3 +105,43 @@ def test_pca_matches_numpy(spark, sf001, tmp_path):
     top = np.array([r.loadings for r in axes[:16]])
     ids = pdf["item_id"].to_numpy()
     assert np.allclose(np.array([coords[i] for i in ids]), z @ top.T, atol=1e-8)
+
+
+def test_ingest_item_vectors(spark, odd, tmp_path):
+    got = triplet_jobs.run_ingest_item_vectors(spark, odd, out_dir=str(tmp_path))
+    _check(got, odd, triplet_sql.INGEST_ITEM_VECTORS_SQL, ["item_id", "variant"], 0.0)
+    again = triplet_jobs.run_ingest_item_vectors(spark, odd, out_dir=str(tmp_path))
+    assert again.count() == got.count()
+
+
+def test_vector_problems_on_made_up_rows(spark):
+    rows = [(1, 0, [0.0] * 128), (2, 0, [0.0] * 127), (3, 0, [float("nan")] + [0.0] * 127),
+            (4, 9, [0.0] * 128), (5, 0, [float("inf")] + [0.0] * 127)]
+    df = spark.createDataFrame(rows, "item_id long, variant int, vector array<float>")
+    got = {r.item_id: r.reason for r in df.select("item_id", triplet_jobs.vector_problem().alias("reason")).collect()}
+    assert got[1] is None and all(got[k] for k in (2, 3, 4, 5))
+
+
+def test_triplet_classifier_beats_chance(spark, sf01, tmp_path):
+    import json
+    out = triplet_jobs.run_triplet_classifier(spark, sf01, out_dir=str(tmp_path))
+    report = [json.loads(line) for p in tmp_path.glob("report/attempt-*/part-*") for line in open(p)][0]
+    assert report["test_accuracy"] >= 0.6 and report["unflipped_test_accuracy"] >= 0.6
+    assert out.count() == spark.read.parquet(f"{sf01}/item_triplets.parquet").where("cohort = 'test'").count()
+
+
+def test_metric_embedding_not_worse_than_raw_distance(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+    from spark_tabular.operators import triplet_embedding as te
+    from spark_tabular.operators import triplets as trip
+    import numpy as np
+    v = triplet_jobs.load_vectors(spark, sf01)
+    split = triplet_jobs.run_item_disjoint_split(spark, sf01, out_dir=str(tmp_path / "split"))
+    t = triplet_jobs.load_triplets(spark, sf01, "train").select("triplet_id", "a", "b", "c").join(split, "triplet_id")
+    withv = trip.attach_vectors(t, v, triplet_jobs.MEMBERS).where("va IS NOT NULL AND vb IS NOT NULL AND vc IS NOT NULL")
+    w, history = te.train_projection(withv.where(F.col("part") == "train"), 128, rounds=6)
+    test = withv.where(F.col("part") == "test")
+    _, learned = te.evaluate(test, w)
+    _, raw = te.evaluate(test, np.eye(128))
+    assert learned >= raw - 0.02
+    assert {h[1] for h in history} == {"train"}
