@@ -52,3 +52,13 @@ def run_embed_items(spark: SparkSession, data_dir: str, size: int = 8, dim: int
         "item_id", img.resized_pixels(size).alias("pixels"))
     network = model or img.FrozenProjection(size * size * 3, dim)
     return img.embed(pics, network, dim).select("item_id", F.lit(0).alias("variant"), "vector")
+
+
+# Reference answer for run_image_catalog (DuckDB dialect).
+IMAGE_CATALOG_SQL = """
+SELECT origin, CAST(regexp_extract(regexp_extract(origin, '([^/]*)$', 1), '^([0-9]+)\\.[jJ][pP][gG]$', 1) AS BIGINT) AS item_id,
+       height > 0 AND width > 0 AND n_channels > 0 AND octet_length(data) = height * width * n_channels AS valid,
+       height, width, n_channels
+FROM item_images
+WHERE regexp_extract(regexp_extract(origin, '([^/]*)$', 1), '^([0-9]+)\\.[jJ][pP][gG]$', 1) <> ''
+"""

@@ -48,3 +48,9 @@ def test_augment_and_embed(spark, sf001):
     emb = image_jobs.run_embed_items(spark, sf001).collect()
     assert len(emb) == items and all(len(r.vector) == 128 for r in emb)
     assert len({r.item_id for r in emb}) == items
+
+
+def test_catalog_matches_sql(spark, odd):
+    from tests.conftest import assert_same_rows, duck
+    got = image_jobs.run_image_catalog(spark, odd)
+    assert_same_rows(got, duck(odd).execute(image_jobs.IMAGE_CATALOG_SQL).fetchall(), got.columns, ["origin"])
