@@ -43,21 +43,25 @@ def entity_summary_wide(panel: DataFrame, measures: Sequence[str] = MEASURES, ke
     return wide.select("*", *diffs)
 
 
-def entity_summary_long(wide: DataFrame, measures: Sequence[str] = MEASURES, key: str = "pid",
-                        static: str = "Age") -> DataFrame:
-    """Unpivot a wide summary to one row per (stay, measure)."""
-    rows = F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(static).alias("age"),
-                 F.col(f"{m}_n").alias("value_n"), F.col(f"{m}_avg").alias("value_avg"),
-                 F.col(f"{m}_min").alias("value_min"), F.col(f"{m}_max").alias("value_max"),
-                 F.col(f"{m}_diff").alias("value_diff"), F.col(f"{m}_slope").alias("value_slope"))
-        for m in measures])
-    return wide.select(F.col(key), F.inline(rows))
-
-
-def entity_summary(panel: DataFrame, measures: Sequence[str] = MEASURES, key: str = "pid") -> DataFrame:
-    """Per stay and measure: age, value_n, value_avg, value_min, value_max, value_diff, value_slope."""
-    return entity_summary_long(entity_summary_wide(panel, measures, key), measures, key)
+def entity_summary(panel: DataFrame, measures: Sequence[str] = MEASURES, key: str = "pid",
+                   static: str = "Age", steps: int = 12, time: str = "Time") -> DataFrame:
+    """Per stay and measure: age, value_n, value_avg, value_min, value_max, value_diff, value_slope.
+
+    Each panel row is unpivoted to one (measure, value) row per measure, missing values
+    included, so every stay gets all measures and the same age on each. The aggregate keyed
+    by (stay, measure) then has six small functions per group: it compiles into one tight
+    loop and combines map-side, so a stay with very many hours reaches the shuffle as one
+    partial row per task and measure.
+    """
+    pairs = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("_v"))
+                               for m in measures]))
+    long = panel.select(key, F.col(time).cast("double").alias("_t"), F.col(static).alias("_age"), pairs)
+    summary = long.groupBy(key, "measure").agg(
+        F.avg("_age").alias("age"), (F.count("_v") / F.lit(float(steps))).alias("value_n"),
+        F.avg("_v").alias("value_avg"), F.min("_v").alias("value_min"), F.max("_v").alias("value_max"),
+        F.regr_slope(F.col("_v"), F.col("_t")).alias("value_slope"))
+    return summary.select(key, "measure", "age", "value_n", "value_avg", "value_min", "value_max",
+                          (F.col("value_max") - F.col("value_min")).alias("value_diff"), "value_slope")
 
 
 def number_steps(panel: DataFrame, key: str = "pid", time: str = "Time", step: str = "step") -> DataFrame:

@@ -59,7 +59,11 @@ def summary_features_wide(spark: SparkSession, data_dir: str, slopes: bool = Fal
     count-weighted mean of the scaled training values. ``*_n`` columns are neither scaled nor
     filled, and Age is scaled but not filled. Test stays use the training statistics.
     """
-    wide = entity_summary_wide(load_panel(spark, data_dir), slopes=slopes).persist()
+    # The per-stay table feeds two fits and the output: save it once in the shared folder,
+    # which also cuts the lineage back to the raw rows.
+    wide_path = save_attempt(entity_summary_wide(load_panel(spark, data_dir), slopes=slopes),
+                             run_dir(spark, "panel_summary_features", "wide"))
+    wide = spark.read.parquet(wide_path)
     stats_suffixes = [s for s in SUMMARY_STATS if s != "n"] + (["slope"] if slopes else [])
     scaled_cols = ["Age"] + [f"{m}_{s}" for s in stats_suffixes for m in MEASURES]
     weights = {f: (None if f == "Age" else f.rsplit("_", 1)[0] + "_n") for f in scaled_cols}
@@ -73,7 +77,6 @@ def summary_features_wide(spark: SparkSession, data_dir: str, slopes: bool = Fal
     if stats_dir is not None:
         save_json_rows(spark, [{"feature": c, "mean": scale_stats[c]["mean"], "std": scale_stats[c]["std"],
                                 "fill": fills.get(c)} for c in scaled_cols], stats_dir)
-    wide.unpersist()
     order = SUMMARY_FEATURE_ORDER + ([f"{m}_slope" for m in MEASURES] if slopes else [])
     return out.select("pid", "cohort", *order)
 

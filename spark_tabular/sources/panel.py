@@ -4,17 +4,19 @@ Raw chart rows arrive in filing order and carry exact repeats, late rows and cor
 clean panel keeps, per (pid, Time), only the rows with the latest ``charted_at``; each other
 column takes its largest non-missing value among them. NaN counts as missing.
 
-The rule is one aggregate: ``max(struct(charted_at, x)).x`` picks, for column x, the largest
-value at the latest filing time, and a missing value there (which sorts lowest) wins over any
-earlier filing. The aggregate is associative, so it runs map-side before the shuffle and a
-cleaned row can be merged again with newer raw rows (see ``merge_clean_rows``).
+The rule is one shuffle keyed by (pid, Time): a window over each (pid, Time) finds the latest
+filing, rows filed earlier are dropped, and a plain ``max`` per column runs over the sorted
+rows the window leaves behind, so the sort is done once. A missing value at the latest filing
+loses to a present one at the same filing but wins over any earlier filing. The rule is
+idempotent and order-free, so a cleaned row can be merged again with newer raw rows (see
+``merge_clean_rows``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_tabular.sources.tables import MEASURES
@@ -33,18 +35,17 @@ def panel_value_columns(measures: Sequence[str] = MEASURES) -> list[str]:
 
 def merge_clean_rows(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Collapse rows to one per (pid, Time) by the latest-filing rule; NaN must already be NULL."""
-    aggs = [F.max(F.struct(F.col("charted_at").alias("t"), F.col(c).alias("v"))).getField("v").alias(c)
-            for c in [*panel_value_columns(measures), "cohort"]]
-    aggs.append(F.max("charted_at").alias("charted_at"))
-    return rows.groupBy(*KEY).agg(*aggs)
+    latest = F.max("charted_at").over(Window.partitionBy(*KEY))
+    kept = rows.withColumn("_latest", latest).where(F.col("charted_at").eqNullSafe(F.col("_latest")))
+    aggs = [F.max(c).alias(c) for c in [*panel_value_columns(measures), "cohort"]]
+    return kept.groupBy(*KEY).agg(*aggs, F.max("charted_at").alias("charted_at"))
 
 
 def clean_panel(steps: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per (pid, Time) present among rows that have a Time.
 
     Columns: pid, Time, Age, the measures, cohort, charted_at. The shuffle is keyed by
-    (pid, Time), so a catch-all stay id with many rows is spread over its hours, and the
-    partial aggregate removes repeats before anything is exchanged.
+    (pid, Time), so a catch-all stay id with many rows is spread over its hours.
     """
     values = [nan_to_null(c) for c in panel_value_columns(measures)]
     rows = steps.where(F.col("Time").isNotNull()).select("pid", "Time", *values, "cohort", "charted_at")
