@@ -23,6 +23,8 @@ def hash_rank(df: DataFrame, seed: int, key: str, by: Sequence[str] = (), bits:
     """Add the 0-based rank of each row by (seeded hash of ``key``, ``key``) within ``by`` groups.
 
     ``count_col`` holds the number of rows of the group. ``key`` must be unique within a group.
+    ``by`` is meant for a few groups (class labels, targets): the offset table that is broadcast
+    holds ``2**bits`` rows per group.
     """
     by = list(by)
     hashed = df.withColumn("_h", seeded_hash(seed, key)).withColumn(
@@ -43,7 +45,8 @@ def hash_rank(df: DataFrame, seed: int, key: str, by: Sequence[str] = (), bits:
 
 def sorted_rank(df: DataFrame, key: str, by: Sequence[str] = (), buckets: int = 1024,
                 rank_col: str = "rank", count_col: str = "n_units") -> DataFrame:
-    """Add the 0-based rank of each row by ascending ``key`` (unique within ``by`` groups).
+    """Add the 0-based rank of each row by ascending ``key`` (unique within ``by`` groups;
+    ``by`` is meant for a few groups, as the broadcast offset table has ``buckets`` rows each).
 
     Bucket boundaries come from one approximate-quantile pass (a bounded list of numbers) and
     a ``Bucketizer`` assigns each row its bucket; rows are then ranked inside their bucket,
