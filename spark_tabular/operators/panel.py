@@ -64,9 +64,20 @@ def entity_summary(panel: DataFrame, measures: Sequence[str] = MEASURES, key: st
                           (F.col("value_max") - F.col("value_min")).alias("value_diff"), "value_slope")
 
 
-def number_steps(panel: DataFrame, key: str = "pid", time: str = "Time", step: str = "step") -> DataFrame:
-    """Number each stay's rows 1, 2, ... by ascending time (the window is partitioned by stay)."""
-    return panel.withColumn(step, F.row_number().over(Window.partitionBy(key).orderBy(time)))
+def first_steps(panel: DataFrame, steps: int = 12, key: str = "pid", time: str = "Time", step: str = "step",
+                salts: int = 64) -> DataFrame:
+    """The first ``steps`` rows of each stay by ascending time, numbered 1..steps in ``step``.
+
+    ``(key, time)`` must be unique. Each stay's rows are first cut into ``salts`` groups by a
+    hash of the time and every group keeps its own first ``steps`` rows; the stay's first
+    ``steps`` rows are among those, so the numbering window sees at most ``salts * steps`` rows
+    per stay and a stay holding a large share of all rows is spread over many tasks.
+    """
+    salted = panel.withColumn("_salt", F.pmod(F.xxhash64(F.col(time)), F.lit(salts)))
+    local = Window.partitionBy(key, "_salt").orderBy(time)
+    kept = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= steps).drop("_salt", "_r")
+    numbered = kept.withColumn(step, F.row_number().over(Window.partitionBy(key).orderBy(time)))
+    return numbered.where(F.col(step) <= steps)
 
 
 def pivot_steps(stepped: DataFrame, columns: Sequence[str], steps: int = 12, key: str = "pid",

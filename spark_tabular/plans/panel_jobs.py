@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_tabular.operators.panel import (
-    SUMMARY_STATS, entity_summary, entity_summary_wide, number_steps, summary_aggregates)
+    SUMMARY_STATS, entity_summary, entity_summary_wide, first_steps, summary_aggregates)
 from spark_tabular.operators.scaling import (
     fit_mean_minmax, fit_standardizer, fit_weighted_fill, fit_weighted_standardizer, minmax_column,
     standardize_column)
@@ -95,13 +95,14 @@ def run_panel_series_features(spark: SparkSession, data_dir: str, steps: int = 1
     panel = load_panel(spark, data_dir).persist()
     vstats = fit_standardizer(panel.where(F.col("cohort") == "train"), SERIES_VITALS)
     scaled = [F.coalesce(standardize_column(v, vstats[v]), F.lit(0.0)).alias(f"_z_{v}") for v in SERIES_VITALS]
-    stepped = number_steps(panel.select("*", *scaled))
-    aggs = [F.max(F.when(F.col("step") == k, F.col(f"_z_{v}"))).alias(f"{v}_{k}")
-            for v in SERIES_VITALS for k in range(1, steps + 1)]
-    aggs += [F.count(v).alias(f"{v}_n") for v in SERIES_VITALS]
+    stepped = first_steps(panel.select("pid", "Time", *scaled), steps)
+    layout = stepped.groupBy("pid").agg(*[F.max(F.when(F.col("step") == k, F.col(f"_z_{v}"))).alias(f"{v}_{k}")
+                                          for v in SERIES_VITALS for k in range(1, steps + 1)])
+    aggs = [F.count(v).alias(f"{v}_n") for v in SERIES_VITALS]
     aggs += [F.coalesce(F.regr_slope(F.col(v), F.col("Time").cast("double")), F.lit(0.0)).alias(f"{v}_slope")
              for v in SERIES_VITALS]
-    wide = stepped.groupBy("pid").agg(F.max("cohort").alias("cohort"), F.avg("Age").alias("_age"), *aggs).persist()
+    stays = panel.groupBy("pid").agg(F.max("cohort").alias("cohort"), F.avg("Age").alias("_age"), *aggs)
+    wide = stays.join(layout, "pid", "left").persist()
     astats = fit_standardizer(wide.where(F.col("cohort") == "train").withColumnRenamed("_age", "Age"), ["Age"])
     save_json_rows(spark, [{"column": c, **s} for c, s in {**vstats, **astats}.items()],
                    run_dir(spark, "panel_series_features", "stats"))
@@ -123,12 +124,12 @@ def run_panel_masked_features(spark: SparkSession, data_dir: str, steps: int = 1
     stats = fit_mean_minmax(panel.where(F.col("cohort") == "train"), features)
     save_json_rows(spark, [{"column": c, **s} for c, s in stats.items()],
                    run_dir(spark, "panel_masked_features", "stats"))
-    stepped = number_steps(panel)
+    stepped = first_steps(panel, steps)
     per_step = F.array(*[F.struct(F.lit(c).alias("feature"), minmax_column(c, stats[c]).alias("value"),
                                   F.col(c).isNotNull().cast("int").alias("present")) for c in features])
-    stays = stepped.groupBy("pid").agg(F.max("cohort").alias("cohort"),
-                                       F.least(F.count(F.lit(1)), F.lit(steps)).cast("int").alias("_m"))
-    present = (stepped.where(F.col("step") <= steps)
+    stays = panel.groupBy("pid").agg(F.max("cohort").alias("cohort"),
+                                     F.least(F.count(F.lit(1)), F.lit(steps)).cast("int").alias("_m"))
+    present = (stepped
                .select("pid", F.col("step").cast("int").alias("step"), F.inline(per_step)))
     missing = (stays.where(F.col("_m") < steps)
                .select("pid", F.explode(F.sequence(F.col("_m") + 1, F.lit(steps))).alias("step"))

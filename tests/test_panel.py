@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spark_tabular.operators.panel import first_steps
 from spark_tabular.plans import panel_jobs, panel_sql
 from tests.conftest import assert_same_rows, duck
 
@@ -85,3 +87,19 @@ def test_score_histogram_matches_sql(spark, sf001):
     got = panel_jobs.run_score_histogram(spark, sf001)
     want = duck(sf001).execute(panel_sql.SCORE_HISTOGRAM_SQL).fetchall()
     assert_same_rows(got, want, ["bin", "lo", "hi", "n"], ["bin"], tol=1e-9)
+
+
+def test_first_steps_matches_plain_window_with_a_hot_stay(spark):
+    # made-up stays: stay 1 holds most rows in shuffled hour order, stay 2 has fewer rows than
+    # the cut, stay 3 has exactly the cut, stay 4 has gaps between its hours
+    rows = [(1, t, float(t)) for t in sorted(range(1, 500), key=lambda t: (t * 37) % 499)]
+    rows += [(2, t, -1.0) for t in (5, 3)]
+    rows += [(3, t, 0.5) for t in range(1, 13)]
+    rows += [(4, t, None) for t in (40, 2, 17, 9, 100, 64, 33, 1, 250, 71, 8, 12, 300, 5)]
+    df = spark.createDataFrame(rows, "pid long, Time int, v double")
+    got = first_steps(df, 12, salts=8)
+    want = (df.withColumn("step", F.row_number().over(Window.partitionBy("pid").orderBy("Time")))
+            .where(F.col("step") <= 12))
+    assert sorted(map(tuple, got.select("pid", "step", "Time").collect()), key=lambda r: r[:2]) == \
+        sorted(map(tuple, want.select("pid", "step", "Time").collect()), key=lambda r: r[:2])
+    assert got.count() == 12 + 2 + 12 + 12
