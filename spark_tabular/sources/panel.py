@@ -4,11 +4,13 @@ Raw chart rows arrive in filing order and carry exact repeats, late rows and cor
 clean panel keeps, per (pid, Time), only the rows with the latest ``charted_at``; each other
 column takes its largest non-missing value among them. NaN counts as missing.
 
-The rule is one shuffle keyed by (pid, Time): a window over each (pid, Time) finds the latest
-filing, rows filed earlier are dropped, and a plain ``max`` per column runs over the sorted
-rows the window leaves behind, so the sort is done once. A missing value at the latest filing
-loses to a present one at the same filing but wins over any earlier filing. The rule is
-idempotent and order-free, so a cleaned row can be merged again with newer raw rows (see
+The rule is one aggregation keyed by (pid, Time) with a single shuffle: each column takes the
+``max`` of the struct (charted_at, value), whose first field picks the latest filing (a missing
+filing time sorts lowest) and whose second picks the largest non-missing value within it. A
+missing value at the latest filing therefore loses to a present one at the same filing but wins
+over any earlier filing. The aggregate combines map-side, so exact repeats and copies of one
+hour collapse before the shuffle however many there are. The rule is idempotent and
+order-free, so a cleaned row can be merged again with newer raw rows (see
 ``merge_clean_rows``).
 """
 
@@ -16,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_tabular.sources.tables import MEASURES
@@ -35,10 +37,10 @@ def panel_value_columns(measures: Sequence[str] = MEASURES) -> list[str]:
 
 def merge_clean_rows(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Collapse rows to one per (pid, Time) by the latest-filing rule; NaN must already be NULL."""
-    latest = F.max("charted_at").over(Window.partitionBy(*KEY))
-    kept = rows.withColumn("_latest", latest).where(F.col("charted_at").eqNullSafe(F.col("_latest")))
-    aggs = [F.max(c).alias(c) for c in [*panel_value_columns(measures), "cohort"]]
-    return kept.groupBy(*KEY).agg(*aggs, F.max("charted_at").alias("charted_at"))
+    columns = [*panel_value_columns(measures), "cohort"]
+    latest = [F.max(F.struct("charted_at", c)).alias(f"_{c}") for c in columns]
+    merged = rows.groupBy(*KEY).agg(*latest, F.max("charted_at").alias("charted_at"))
+    return merged.select(*KEY, *[F.col(f"_{c}.{c}").alias(c) for c in columns], "charted_at")
 
 
 def clean_panel(steps: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

@@ -38,13 +38,19 @@ def test_clean_panel_rule_on_made_up_rows(spark):
         (1, 3, 50.0, 70.0, 2.0, "train", "2026-01-01 12:00:00"),
         # no Time: dropped from the panel
         (1, None, 50.0, 60.0, 3.0, "train", "2026-01-01 13:00:00"),
+        # no filing time at all: the rows of that one filing merge
+        (1, 4, 50.0, 61.0, None, "train", None),
+        (1, 4, 50.0, None, 4.0, "train", None),
+        # a filing time beats a missing one, even where its value is missing
+        (1, 5, 50.0, 62.0, 5.0, "train", None),
+        (1, 5, 50.0, None, 6.0, "train", "2026-01-01 09:00:00"),
     ]
     df = spark.createDataFrame(rows, "pid long, Time int, Age double, Heartrate double, RRate double, "
                                      "cohort string, charted_at string").withColumn(
         "charted_at", F.to_timestamp("charted_at"))
     from spark_tabular.sources.panel import clean_panel
     got = {r.Time: (r.Heartrate, r.RRate) for r in clean_panel(df, ["Heartrate", "RRate"]).collect()}
-    assert got == {1: (80.0, None), 2: (95.0, None), 3: (70.0, 2.0)}
+    assert got == {1: (80.0, None), 2: (95.0, None), 3: (70.0, 2.0), 4: (61.0, 4.0), 5: (None, 6.0)}
 
 
 def test_summary_edge_cases(spark):
