@@ -3,7 +3,7 @@ embedding into the item vector table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_tabular.operators import images as img
@@ -30,9 +30,14 @@ def run_prepare_images(spark: SparkSession, data_dir: str, size: int = 8) -> Dat
 
 
 def one_picture_per_item(pictures: DataFrame) -> DataFrame:
-    """The first origin of each item (an item resent in another folder is embedded once)."""
-    w = Window.partitionBy("item_id").orderBy("origin")
-    return pictures.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """The first origin of each item (an item resent in another folder is embedded once).
+
+    A ``min`` over a struct led by the origin combines map-side, so an item sent many times
+    does not gather all its copies in one task.
+    """
+    rest = [c for c in pictures.columns if c not in ("item_id", "origin")]
+    first = pictures.groupBy("item_id").agg(F.min(F.struct("origin", *rest)).alias("_p"))
+    return first.select(*[F.col(f"_p.{c}").alias(c) if c != "item_id" else F.col(c) for c in pictures.columns])
 
 
 def run_augment_images(spark: SparkSession, data_dir: str, copies: int = 5, stride: int = 10000) -> DataFrame:

@@ -54,3 +54,12 @@ def test_catalog_matches_sql(spark, odd):
     from tests.conftest import assert_same_rows, duck
     got = image_jobs.run_image_catalog(spark, odd)
     assert_same_rows(got, duck(odd).execute(image_jobs.IMAGE_CATALOG_SQL).fetchall(), got.columns, ["origin"])
+
+
+def test_one_picture_per_item_keeps_the_first_origin(spark):
+    # made-up catalog rows: item 5 arrives from three folders, item 6 from one
+    rows = [("b/5.png", 5, [2.0]), ("a/5.png", 5, [1.0]), ("c/5.png", 5, None), ("z/6.png", 6, [9.0])]
+    df = spark.createDataFrame(rows, "origin string, item_id long, pixels array<double>")
+    got = image_jobs.one_picture_per_item(df)
+    assert got.columns == ["origin", "item_id", "pixels"]
+    assert sorted(map(tuple, got.collect())) == [("a/5.png", 5, [1.0]), ("z/6.png", 6, [9.0])]
