@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -23,7 +23,7 @@ from spark_tabular.llm.common import per_worker, read_table
 
 SPACE_MARK = "▁"
 #: Encoded words, and pairs of pieces, that a worker remembers; it starts anew when they are more.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 NEVER = float("inf")
 
 
@@ -48,12 +48,13 @@ class PieceEncoder:
         joined = {c for p in self.ids if len(p) > 1 for c in p}
         if not joined <= self.ids.keys() or any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in self.ids):
             raise ValueError("the model has pieces across words, or characters that are no pieces")
-        letters = "".join(map(re.escape, sorted(joined - {SPACE_MARK})))
-        # No piece reaches over the end of such a part, so each can be encoded by itself.
-        self.parts = re.compile(f"{SPACE_MARK}+[{letters}]*|[{letters}]+|.", re.DOTALL)
+        self.neighbours = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
+        # No piece reaches over a space mark that follows another character.
+        self.words = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
         self.built: dict[str, tuple[list[tuple[float, str, str]], bool]] = {}
+        self.decimal = [str(i) for i in range(len(self.library))]
         self.tested = 0
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def _merges(self, piece: str) -> tuple[list[tuple[float, str, str]], bool]:
         """How merging the best pair again and again builds a piece from its characters.
@@ -105,11 +106,12 @@ class PieceEncoder:
         apart = after[left] = self._stay_apart(left, piece)
         return apart
 
-    def _encode_part(self, part: str) -> list[int]:
-        if part not in self.ids and len(part) == 1:
-            return [self.library.piece_to_id(f"<0x{b:02X}>") for b in part.encode()]
-        last = [""] * (len(part) + 1)
-        for end, (piece, size, after) in self.pieces.iter(part):
+    def _encode_run(self, run: str) -> tuple[int, ...]:
+        """Fill the table of each prefix's last piece, and read the ids backwards from the end."""
+        if len(run) == 1:
+            return (self.ids[run],) if run in self.ids else tuple(self.library.piece_to_id(f"<0x{b:02X}>") for b in run.encode())
+        last = [""] * (len(run) + 1)
+        for end, (piece, size, after) in self.pieces.iter(run):
             if not last[end + 1]:
                 left = last[end + 1 - size]
                 apart = after.get(left)
@@ -117,23 +119,34 @@ class PieceEncoder:
                     apart = self._remember(after, left, piece)
                 if apart:
                     last[end + 1] = piece
-        found, end = [], len(part)
+        found, end = [], len(run)
         while end:
             found.append(self.ids[last[end]])
             end -= len(last[end])
-        return found[::-1]
+        return tuple(found[::-1])
+
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        """Cut a word between characters that are neighbours in no piece, and encode each run."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
+        if not cuts:
+            return self._encode_run(word)
+        return tuple(t for i, j in zip([0, *cuts], [*cuts, len(word)]) for t in self._known(word[i:j], self._encode_run))
+
+    def _known(self, part: str, encode: Callable[[str], tuple[int, ...]]) -> tuple[int, ...]:
+        ids = self.known.get(part)
+        if ids is None:
+            ids = encode(part)
+            if len(part) <= 64:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                self.known[part] = ids
+        return ids
 
     def encode(self, text: str) -> list[int]:
         found: list[int] = []
-        for part in self.parts.findall(SPACE_MARK + text.replace(" ", SPACE_MARK) if text else ""):
-            ids = self.known.get(part)
-            if ids is None:
-                ids = self._encode_part(part)
-                if len(part) <= 64:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[part] = ids
-            found += ids
+        get = self.known.get
+        for word in self.words.findall(SPACE_MARK + text.replace(" ", SPACE_MARK) if text else ""):
+            found += get(word) or self._known(word, self._encode_word)
         return found
 
     def decode(self, ids: list[int]) -> str:
@@ -186,7 +199,7 @@ def piece_round_trip(text: Column, model: str | None = None) -> Column:
     def digests(text: str | None) -> tuple[int, str, str]:
         encoder = _encoder(shared)
         ids = encoder.encode(text or "")
-        return len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
+        return len(ids), hashlib.sha256(",".join(map(encoder.decimal.__getitem__, ids)).encode()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def compute(texts: pd.Series) -> pd.DataFrame:
