@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from operator import add
 
 import ahocorasick
 import pandas as pd
@@ -50,11 +51,12 @@ class PieceEncoder:
             raise ValueError("the model has pieces across words, or characters that are no pieces")
         self.neighbours = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
         # No piece reaches over a space mark that follows another character.
-        self.words = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
+        self.spaced = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
         self.built: dict[str, tuple[list[tuple[float, str, str]], bool]] = {}
         self.decimal = [str(i) for i in range(len(self.library))]
         self.tested = 0
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.runs: dict[str, tuple[int, ...]] = {}
 
     def _merges(self, piece: str) -> tuple[list[tuple[float, str, str]], bool]:
         """How merging the best pair again and again builds a piece from its characters.
@@ -110,43 +112,53 @@ class PieceEncoder:
         """Fill the table of each prefix's last piece, and read the ids backwards from the end."""
         if len(run) == 1:
             return (self.ids[run],) if run in self.ids else tuple(self.library.piece_to_id(f"<0x{b:02X}>") for b in run.encode())
+        # last[i] belongs to the prefix that ends with character i; the empty prefix is at index -1.
         last = [""] * (len(run) + 1)
         for end, (piece, size, after) in self.pieces.iter(run):
-            if not last[end + 1]:
-                left = last[end + 1 - size]
+            if not last[end]:
+                left = last[end - size]
                 apart = after.get(left)
                 if apart is None:
                     apart = self._remember(after, left, piece)
                 if apart:
-                    last[end + 1] = piece
-        found, end = [], len(run)
-        while end:
-            found.append(self.ids[last[end]])
-            end -= len(last[end])
-        return tuple(found[::-1])
+                    last[end] = piece
+        found, end = [], len(run) - 1
+        while end >= 0:
+            piece = last[end]
+            found.append(self.ids[piece])
+            end -= len(piece)
+        found.reverse()
+        return tuple(found)
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         """Cut a word between characters that are neighbours in no piece, and encode each run."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
-        if not cuts:
+        if self.neighbours.issuperset(map(add, word, word[1:])):
             return self._encode_run(word)
-        return tuple(t for i, j in zip([0, *cuts], [*cuts, len(word)]) for t in self._known(word[i:j], self._encode_run))
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
+        return tuple(t for i, j in zip([0, *cuts], [*cuts, len(word)]) for t in self._known(self.runs, word[i:j], self._encode_run))
 
-    def _known(self, part: str, encode: Callable[[str], tuple[int, ...]]) -> tuple[int, ...]:
-        ids = self.known.get(part)
+    def _known(self, known: dict[str, tuple[int, ...]], part: str, encode: Callable[[str], tuple[int, ...]]) -> tuple[int, ...]:
+        ids = known.get(part)
         if ids is None:
             ids = encode(part)
             if len(part) <= 64:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[part] = ids
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                known[part] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
+        """The ids of a text. Words are encoded one by one, each with the space marks before it."""
         found: list[int] = []
-        get = self.known.get
-        for word in self.words.findall(SPACE_MARK + text.replace(" ", SPACE_MARK) if text else ""):
-            found += get(word) or self._known(word, self._encode_word)
+        if not text:
+            return found
+        if "  " in text or SPACE_MARK in text or text[-1] == " " or text[0] == " ":
+            for word in self.spaced.findall(SPACE_MARK + text.replace(" ", SPACE_MARK)):
+                found += self._known(self.runs, word, self._encode_word)
+            return found
+        get = self.words.get
+        for word in text.split(" "):
+            found += get(word) or self._known(self.words, word, lambda w: self._encode_word(SPACE_MARK + w))
         return found
 
     def decode(self, ids: list[int]) -> str:
