@@ -82,11 +82,11 @@ def findings(docs: DataFrame, words: list[str], key: str = "doc_id", text: str =
 def label_by_format(found: DataFrame) -> DataFrame:
     """The findings whose writing settles the matter, with ``secret`` 1 or 0.
 
-    Issuers' key formats and values assigned to a password or the like are secrets; plain numbers,
-    dates, UUIDs and hyphenated words are not.
+    Issuers' key formats and values assigned to a password or the like are secrets; other plain
+    numbers, dates, UUIDs and hyphenated words are not.
     """
     named, assigned = (F.element_at("features", FEATURES.index(f) + 1) > 0 for f in ("named", "assigned"))
-    secret = F.when(F.col("token").rlike(SECRET_FORMAT), 1).when(F.col("token").rlike(HARMLESS_FORMAT), 0).when(named & assigned, 1)
+    secret = F.when(F.col("token").rlike(SECRET_FORMAT) | (named & assigned), 1).when(F.col("token").rlike(HARMLESS_FORMAT), 0)
     return found.withColumn("secret", secret).where("secret is not null")
 
 

@@ -81,15 +81,18 @@ def gram_ratios(counts: DataFrame, wanted: DataFrame) -> DataFrame:
 def best_threshold(scores: DataFrame) -> float:
     """The cut that keeps accepted and drops rejected URLs best, both classes weighing the same.
 
+    It lies halfway between the scores on both of its sides.
+
     ``scores`` has ``score``, ``accepted`` and ``n``; it is summed into bins of a hundredth first.
     """
     bins = scores.groupBy(F.greatest(F.lit(-2000), F.least(F.lit(2000), F.floor(F.col("score") * 100))).alias("bin")).agg(
         F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).alias("yes"), F.sum(F.when(F.col("accepted"), 0).otherwise(F.col("n"))).alias("no"))
     upward = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy()
-    cut = bins.select("bin", (F.coalesce(F.sum("no").over(upward), F.lit(0)) / F.sum("no").over(whole) - F.coalesce(F.sum("yes").over(upward), F.lit(0)) / F.sum("yes").over(whole)).alias("gain"))
-    best = cut.where("gain is not null").orderBy(F.desc("gain"), F.abs("bin")).first()
-    return best.bin / 100 if best else 0.0
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))) / 200
+    cut = bins.select(middle.alias("cut"), (F.coalesce(F.sum("no").over(upward), F.lit(0)) / F.sum("no").over(whole) - F.coalesce(F.sum("yes").over(upward), F.lit(0)) / F.sum("yes").over(whole)).alias("gain"))
+    best = cut.where("gain is not null").orderBy(F.desc("gain"), F.abs("cut"), "cut").first()
+    return best.cut if best else 0.0
 
 
 def judge_urls(pages: DataFrame, url: str = "url", key: str = "page_id", rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
