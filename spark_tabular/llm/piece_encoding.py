@@ -24,7 +24,7 @@ from spark_tabular.llm.common import per_worker, read_table
 
 SPACE_MARK = "▁"
 #: Encoded words, and pairs of pieces, that a worker remembers; it starts anew when they are more.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 NEVER = float("inf")
 
 
