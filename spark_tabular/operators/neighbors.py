@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def knn_mean(train: DataFrame, queries: DataFrame, features: Sequence[str], key: str, label: str, k: int = 25,
-             max_rounds: int = 40) -> DataFrame:
+def knn_mean(train: DataFrame, queries: DataFrame, features: Sequence[str], key: str, label: str, k: int = 25) -> DataFrame:
     """(key, y_pred) = mean label of the k nearest training rows (ties to the smaller key);
     all of them when the training set has fewer than k rows. ``features`` (two or more) are
     already scaled; the cells use the first two."""
@@ -43,7 +42,7 @@ def knn_mean(train: DataFrame, queries: DataFrame, features: Sequence[str], key:
     need = min(k, n)
     results = []
     radius = 1
-    for _ in range(max_rounds):
+    while True:  # the block doubles until it covers everything
         covers_all = radius * width > span
         offsets = F.sequence(F.lit(-radius), F.lit(radius))
         block = (pending.select("*", F.explode(offsets).alias("_d0")).select("*", F.explode(offsets).alias("_d1"))

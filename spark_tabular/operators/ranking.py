@@ -57,7 +57,7 @@ def sorted_rank(df: DataFrame, key: str, by: Sequence[str] = (), buckets: int =
     by = list(by)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(key, probs, 1.0 / (4 * buckets)) if buckets > 1 else []
-    splits = [float("-inf"), *sorted(set(float(c) for c in cuts if c is not None)), float("inf")]
+    splits = [float("-inf"), *sorted(set(float(c) for c in cuts if c is not None) or [0.0]), float("inf")]
     keyed = df.withColumn("_key_d", F.col(key).cast("double"))
     keyed = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket").transform(keyed).drop("_key_d")
     counts = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))

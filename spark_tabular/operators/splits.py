@@ -7,6 +7,8 @@ or a driver-side loop.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,11 +58,13 @@ def stratified_split(units: DataFrame, key: str, label: str, seed: int, train_si
     sum to floor(0.8 n). The quota table has one row per class."""
     counts = units.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
     everything = Window.partitionBy()
-    exact = F.col("n_c") * F.lit(train_size)
+    # Whole numbers: equal fractions of two classes then compare as equal.
+    share = Fraction(str(train_size))
+    base = F.expr(f"n_c * {share.numerator}L div {share.denominator}L")
     quotas = counts.select(
-        label, "n_c", F.floor(exact).alias("base"), (exact - F.floor(exact)).alias("frac"),
-        F.floor(F.sum("n_c").over(everything) * F.lit(train_size)).alias("target"),
-        F.sum(F.floor(exact)).over(everything).alias("assigned"))
+        label, "n_c", base.alias("base"), (F.col("n_c") * share.numerator % share.denominator).alias("frac"),
+        F.floor(F.sum("n_c").over(everything) * share.numerator / share.denominator).alias("target"),
+        F.sum(base).over(everything).alias("assigned"))
     order = Window.orderBy(F.desc("frac"), F.col(label))
     quotas = quotas.select(label, (F.col("base") + F.when(
         F.row_number().over(order) <= F.col("target") - F.col("assigned"), 1).otherwise(0)).alias("quota"))

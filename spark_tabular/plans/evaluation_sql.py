@@ -64,9 +64,9 @@ SELECT tests_auc, sepsis_auc, vitals_score, (tests_auc + sepsis_auc + vitals_sco
 _SUB_COLS = sorted({_m(c) for c in ALL_LABELS})
 
 WRITE_PANEL_SUBMISSION_SQL = (
-    "WITH rows AS (SELECT DISTINCT pid, \"Time\", "
+    "WITH rows AS (SELECT pid, \"Time\", "
     + ", ".join(f'CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" END AS "{c}"' for c in _SUB_COLS)
-    + ", cohort FROM patient_steps WHERE \"Time\" IS NOT NULL),\n"
+    + ", cohort FROM (SELECT DISTINCT * FROM patient_steps) WHERE \"Time\" IS NOT NULL),\n"
     "preds AS (SELECT pid, max(cohort) AS cohort, "
     + ", ".join((f'count("{_m(c)}") / 12.0 AS "{c}"' if c in BINARY_LABELS else f'avg("{_m(c)}") AS "{c}"')
                 for c in ALL_LABELS)

@@ -17,7 +17,7 @@ from spark_tabular.operators.scaling import (
     standardize_column)
 from spark_tabular.session import job_dir, run_dir
 from spark_tabular.sources.panel import clean_panel, panel_value_columns, quarantined_steps
-from spark_tabular.sources.storage import materialize, save_attempt, save_json_rows
+from spark_tabular.sources.storage import inputs_key, materialize, save_attempt, save_json_rows
 from spark_tabular.sources.tables import MEASURES, SERIES_VITALS, read_table
 
 
@@ -34,19 +34,15 @@ def run_entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_patient_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine chart rows without an hour and save the clean panel as a table.
 
-    Both tables are saved once per input folder; a rerun or a restart after a stop finds the
-    completed tables and returns them unchanged.
+    Both tables are saved once per state of the input files; a rerun or a restart after a stop finds
+    the completed tables and returns them unchanged.
     """
     steps = read_table(spark, data_dir, "patient_steps")
-    base = out_dir or job_dir(spark, "ingest_patient_steps", _folder_key(data_dir))
+    base = out_dir or job_dir(spark, "ingest_patient_steps", inputs_key(spark, f"{data_dir}/patient_steps.parquet"))
     materialize(quarantined_steps(steps), f"{base}/quarantine")
     return materialize(clean_panel(steps), f"{base}/panel")
 
 
-def _folder_key(path: str) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in path.strip("/"))[-120:]
-
-
 SUMMARY_FEATURE_ORDER = ["Age"] + [f"{m}_{s}" for s in SUMMARY_STATS for m in MEASURES]
 
 

@@ -9,7 +9,7 @@ from spark_tabular.functions.sequences import (
     alphabet_position, is_valid_sequence, normal_form, one_hot, strong_site_score)
 from spark_tabular.operators.metrics import confusion_metrics, threshold_sweep
 from spark_tabular.session import job_dir, run_dir
-from spark_tabular.sources.storage import materialize, save_attempt
+from spark_tabular.sources.storage import inputs_key, materialize, save_attempt
 from spark_tabular.sources.tables import ALPHABET, read_table
 
 
@@ -34,7 +34,7 @@ def run_ingest_site_sequences(spark: SparkSession, data_dir: str, out_dir: str |
     """Normalize sequence lines, quarantine invalid ones, save the clean table once."""
     clean, bad = split_valid_lines(read_table(spark, data_dir, "site_sequences"))
     base = out_dir or job_dir(spark, "ingest_site_sequences",
-                              "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-120:])
+                              inputs_key(spark, f"{data_dir}/site_sequences.parquet"))
     materialize(bad, f"{base}/quarantine")
     return materialize(clean, f"{base}/clean")
 

@@ -79,5 +79,5 @@ def run_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.sum("n_rows").over(everything)
     return counts.select(
         "active", "n_rows",
-        F.when(F.col("active") == 0, F.lit(1.0)).otherwise(F.try_divide(n0, n1).cast("double")).alias("w_ratio"),
+        F.when(F.col("active") == 0, F.lit(1.0)).otherwise(F.try_divide(F.coalesce(n0, F.lit(0)), n1).cast("double")).alias("w_ratio"),
         (n / (2.0 * F.col("n_rows"))).alias("w_balanced"))

@@ -27,7 +27,7 @@ lab AS (SELECT pid, min({label}) AS label FROM patient_labels WHERE {label} IS N
 u AS (SELECT * FROM lab WHERE pid IN (SELECT pid FROM chart))"""
 
 STRATIFIED_SPLIT_SQL = "WITH " + _LABELLED_STAYS.format(label="LABEL_Sepsis") + f""",
-c AS (SELECT label, count(*) AS n_c, floor(0.8 * count(*)) AS base, 0.8 * count(*) - floor(0.8 * count(*)) AS frac FROM u GROUP BY label),
+c AS (SELECT label, count(*) AS n_c, count(*) * 4 // 5 AS base, count(*) * 4 % 5 AS frac FROM u GROUP BY label),
 t AS (SELECT floor(0.8 * sum(n_c)) - sum(base) AS extra FROM c),
 qt AS (SELECT label, base + CASE WHEN row_number() OVER (ORDER BY frac DESC, label) <= (SELECT extra FROM t) THEN 1 ELSE 0 END AS quota FROM c),
 r AS (SELECT pid, label, row_number() OVER (PARTITION BY label ORDER BY {_h(12, 'pid')}, pid) - 1 AS rk FROM u)
@@ -61,7 +61,7 @@ FROM site_sequences
 CLASS_WEIGHTS_SQL = """
 WITH c AS (SELECT active, count(*) AS n_rows FROM site_sequences WHERE cohort = 'train' AND active IS NOT NULL GROUP BY active)
 SELECT active, n_rows::BIGINT AS n_rows,
-       CASE WHEN active = 0 THEN 1.0 ELSE (SELECT n_rows FROM c WHERE active = 0) / nullif((SELECT n_rows FROM c WHERE active = 1), 0) END AS w_ratio,
+       CASE WHEN active = 0 THEN 1.0 ELSE coalesce((SELECT n_rows FROM c WHERE active = 0), 0) / nullif((SELECT n_rows FROM c WHERE active = 1), 0) END AS w_ratio,
        (SELECT sum(n_rows) FROM c) / (2.0 * n_rows) AS w_balanced
 FROM c
 """

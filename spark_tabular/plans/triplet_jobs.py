@@ -12,7 +12,7 @@ from spark_tabular.operators import vectors as vec
 from spark_tabular.operators.ranking import sorted_rank
 from spark_tabular.operators.splits import sample_exact
 from spark_tabular.session import job_dir, run_dir
-from spark_tabular.sources.storage import materialize, save_attempt, save_json_rows, write_lines
+from spark_tabular.sources.storage import inputs_key, materialize, save_attempt, save_json_rows, write_lines
 from spark_tabular.sources.tables import read_table
 from spark_tabular.sources.text_lines import parse_id, read_numbered_lines
 
@@ -94,7 +94,7 @@ def run_item_disjoint_split(spark: SparkSession, data_dir: str, item_seed: int =
     """Item-disjoint train/validation/test split of the training triplets, saved once under
     a name holding its seeds and reused afterwards."""
     base = out_dir or job_dir(spark, "item_disjoint_split",
-                              "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-100:])
+                              inputs_key(spark, f"{data_dir}/item_triplets.parquet", f"{data_dir}/item_vectors.parquet"))
     split = trip.item_disjoint_split(load_triplets(spark, data_dir, "train"), training_items(spark, data_dir, item_seed),
                                      seed)
     return materialize(split, f"{base}/items{item_seed}-seed{seed}")
@@ -222,7 +222,7 @@ def run_ingest_item_vectors(spark: SparkSession, data_dir: str, out_dir: str | N
     conflicts = (valid.join(pairs.where(F.col("lo") != F.col("hi")).select("item_id", "variant"), ["item_id", "variant"])
                  .withColumn("reason", F.lit("different vectors for one item and variant")))
     base = out_dir or job_dir(spark, "ingest_item_vectors",
-                              "".join(ch if ch.isalnum() else "_" for ch in data_dir.strip("/"))[-100:])
+                              inputs_key(spark, f"{data_dir}/item_vectors.parquet"))
     materialize(rows.where(F.col("reason").isNotNull()).unionByName(conflicts), f"{base}/quarantine")
     return materialize(clean, f"{base}/clean")
 

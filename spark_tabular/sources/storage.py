@@ -8,6 +8,7 @@ saved table instead of writing it twice.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -21,9 +22,17 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
+def inputs_key(spark: SparkSession, *paths: str) -> str:
+    """A name for the present state of some input tables: it changes with their place and with the
+    names, sizes and times of their files, so tables saved under it are never stale."""
+    found = []
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:32]
 
 
 def completed_attempt(spark: SparkSession, path: str) -> str | None:
