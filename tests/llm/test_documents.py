@@ -152,7 +152,8 @@ def test_pieces_match_the_library(text):
     if ENCODER is None:
         with open(piece_encoding.default_model(), "rb") as file:
             ENCODER = piece_encoding.PieceEncoder(file.read())
-    assert ENCODER.encode(text) == ENCODER.library.encode(text)
+    texts = [text, "", f"{text} {text}the", text * 40]
+    assert list(ENCODER.encode(texts)) == ENCODER.library.encode(texts)
 
 
 def test_pieces_on_odd_rows(odd_docs, no_docs):
