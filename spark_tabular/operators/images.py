@@ -21,15 +21,16 @@ from spark_tabular.functions.hashing import seeded_uniform
 BGR_MEANS = (103.939, 116.779, 123.68)
 
 
-def catalog(images: DataFrame) -> DataFrame:
-    """Picture files named '<digits>.jpg' (any case): origin, item_id, valid, sizes."""
+def catalog(images: DataFrame, *keep: str) -> DataFrame:
+    """Picture files named '<digits>.jpg' (any case): origin, item_id, valid, sizes, and the
+    columns of ``images`` named in ``keep``."""
     name = F.regexp_extract("origin", r"([^/]*)$", 1)
     stem = F.regexp_extract(name, r"^([0-9]+)\.[jJ][pP][gG]$", 1)
     valid = ((F.col("height") > 0) & (F.col("width") > 0) & (F.col("n_channels") > 0)
-             & (F.length("data") == F.col("height") * F.col("width") * F.col("n_channels")))
+             & (F.length("data") == F.col("height").cast("long") * F.col("width") * F.col("n_channels")))
     return images.where(stem != "").select(
         "origin", stem.cast("decimal(38,0)").cast("long").alias("item_id"), valid.alias("valid"),
-        "height", "width", "n_channels")
+        "height", "width", "n_channels", *keep)
 
 
 def _byte_at(offset: str) -> str:

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spark_tabular.operators.networks import training_rows
+
 
 def _stack(col: pd.Series) -> np.ndarray:
     return np.vstack(col.to_numpy()).astype(float)
@@ -34,8 +36,7 @@ def train_projection(triplets: DataFrame, dim: int, margin: float = 0.5, rounds:
                      batch: int = 256, lr: float = 1e-3, partitions: int = 8, seed: int = 0,
                      validation: DataFrame | None = None) -> tuple[np.ndarray, list[tuple]]:
     """Learn W from rows (triplet_id, va, vb, vc); returns W and per-round (round, split, metric, value)."""
-    rows = triplets.select("triplet_id", "va", "vb", "vc").repartition(
-        partitions, F.xxhash64("triplet_id", F.lit(seed))).persist()
+    rows = training_rows(triplets.select("triplet_id", "va", "vb", "vc"), "triplet_id", seed, partitions).persist()
     w = np.eye(dim)
     history: list[tuple] = []
     for r in range(rounds):

@@ -11,8 +11,7 @@ from spark_tabular.sources.tables import read_table
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    pictures = read_table(spark, data_dir, "item_images")
-    return img.catalog(pictures).join(pictures.select("origin", "mode", "data"), "origin")
+    return img.catalog(read_table(spark, data_dir, "item_images"), "mode", "data")
 
 
 def run_image_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
