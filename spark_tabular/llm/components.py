@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_tabular.llm.common import saved
+from spark_tabular.llm.common import BROADCAST_BYTES, saved
 
 
-def _toward_minimum(links: DataFrame, large: bool) -> DataFrame:
+def _toward_minimum(links: DataFrame, large: bool, few: bool) -> DataFrame:
     """One star step on links (``a`` > ``b``): tie each node's larger (or smaller) neighbours to the
-    least node around it."""
+    least node around it. ``few`` says that a row per node may be broadcast. Links can repeat."""
     if large:
         around = links.union(links.select("b", "a")).toDF("node", "other")
         least = around.groupBy("node").agg(F.min("other").alias("least"))
-        tied = around.where("other > node").join(least, "node").select(F.col("other").alias("a"), F.least("node", "least").alias("b"))
+        tied = around.where("other > node").join(F.broadcast(least) if few else least, "node").select(F.col("other").alias("a"), F.least("node", "least").alias("b"))
     else:
         least = links.groupBy("a").agg(F.min("b").alias("least"))
-        tied = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        tied = links.join(F.broadcast(least) if few else least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         tied = tied.union(least)
-    return tied.where("a > b").distinct()
+    return tied
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,10 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     path. Each round is written to the shared folder, so a lost executor doesn't undo earlier rounds.
     """
     links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    seen = None
+    seen, count = None, links.count()
     while True:
-        links = saved(_toward_minimum(_toward_minimum(links, large=True), large=False), "links")
+        few = 2 * count * 16 <= BROADCAST_BYTES  # a link has two nodes, and a node's row two longs
+        starred = _toward_minimum(_toward_minimum(links, large=True, few=few), large=False, few=few)
+        links = saved(starred.distinct(), "links")
         mark = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = mark
+        seen, count = mark, mark[0]
