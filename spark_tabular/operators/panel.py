@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_tabular.sources.tables import MEASURES
@@ -12,56 +12,29 @@ from spark_tabular.sources.tables import MEASURES
 SUMMARY_STATS = ["n", "avg", "min", "max", "diff"]
 
 
-def summary_aggregates(measures: Sequence[str], steps: int = 12, slopes: bool = True,
-                       raw_counts: bool = False, time: str = "Time") -> list[Column]:
-    """Aggregates for one ``groupBy(pid)``: per measure the count (divided by ``steps`` unless
-    ``raw_counts``), mean, min, max and, if asked, the least-squares slope against ``time``.
+def entity_summary(panel: DataFrame, measures: Sequence[str] = MEASURES, key: str = "pid", static: str = "Age",
+                   steps: int = 12, time: str = "Time", keep: Sequence[str] = ()) -> DataFrame:
+    """Per stay and measure: age, value_n, value_avg, value_min, value_max, value_diff, value_slope,
+    then the stay's largest value of each column in ``keep``.
 
-    A measure never taken has count 0 and the others missing. The slope is missing with fewer
-    than two points or a single distinct time (``regr_slope`` gives NULL there).
-    """
-    aggs: list[Column] = []
-    for m in measures:
-        n = F.count(m)
-        aggs.append((n if raw_counts else n / F.lit(float(steps))).alias(f"{m}_n"))
-        aggs.append(F.avg(m).alias(f"{m}_avg"))
-        aggs.append(F.min(m).alias(f"{m}_min"))
-        aggs.append(F.max(m).alias(f"{m}_max"))
-        if slopes:
-            aggs.append(F.regr_slope(F.col(m), F.col(time).cast("double")).alias(f"{m}_slope"))
-    return aggs
-
-
-def entity_summary_wide(panel: DataFrame, measures: Sequence[str] = MEASURES, key: str = "pid",
-                        static: str = "Age", steps: int = 12, slopes: bool = True) -> DataFrame:
-    """One row per stay: mean ``static``, largest cohort and, per measure, n, avg, min, max,
-    diff and (optionally) slope, in one aggregate."""
-    aggs = [F.avg(static).alias(static), F.max("cohort").alias("cohort"),
-            *summary_aggregates(measures, steps, slopes)]
-    wide = panel.groupBy(key).agg(*aggs)
-    diffs = [(F.col(f"{m}_max") - F.col(f"{m}_min")).alias(f"{m}_diff") for m in measures]
-    return wide.select("*", *diffs)
-
-
-def entity_summary(panel: DataFrame, measures: Sequence[str] = MEASURES, key: str = "pid",
-                   static: str = "Age", steps: int = 12, time: str = "Time") -> DataFrame:
-    """Per stay and measure: age, value_n, value_avg, value_min, value_max, value_diff, value_slope.
-
-    Each panel row is unpivoted to one (measure, value) row per measure, missing values
-    included, so every stay gets all measures and the same age on each. The aggregate keyed
-    by (stay, measure) then has six small functions per group: it compiles into one tight
-    loop and combines map-side, so a stay with very many hours reaches the shuffle as one
-    partial row per task and measure.
+    The panel is shuffled by stay first, one row per hour. Each row is then unpivoted to one
+    (measure, value) row per measure, missing values included, so every stay gets all measures and
+    the same age on each. The aggregate by stay and measure finds its rows in place, and its few
+    functions compile into one tight loop. The slope is missing with fewer than two values and
+    exactly 0 when all of them are equal.
     """
     pairs = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("_v"))
                                for m in measures]))
-    long = panel.select(key, F.col(time).cast("double").alias("_t"), F.col(static).alias("_age"), pairs)
+    long = panel.repartition(key).select(key, F.col(time).cast("double").alias("_t"), F.col(static).alias("_age"),
+                                         *keep, pairs)
     summary = long.groupBy(key, "measure").agg(
         F.avg("_age").alias("age"), (F.count("_v") / F.lit(float(steps))).alias("value_n"),
         F.avg("_v").alias("value_avg"), F.min("_v").alias("value_min"), F.max("_v").alias("value_max"),
-        F.regr_slope(F.col("_v"), F.col("_t")).alias("value_slope"))
+        F.regr_slope(F.col("_v"), F.col("_t")).alias("_slope"), *[F.max(c).alias(c) for c in keep])
+    diff = F.col("value_max") - F.col("value_min")
+    slope = F.when(F.col("_slope").isNotNull() & (diff == 0), 0.0).otherwise(F.col("_slope"))
     return summary.select(key, "measure", "age", "value_n", "value_avg", "value_min", "value_max",
-                          (F.col("value_max") - F.col("value_min")).alias("value_diff"), "value_slope")
+                          diff.alias("value_diff"), slope.alias("value_slope"), *keep)
 
 
 def first_steps(panel: DataFrame, steps: int = 12, key: str = "pid", time: str = "Time", step: str = "step",
@@ -78,15 +51,3 @@ def first_steps(panel: DataFrame, steps: int = 12, key: str = "pid", time: str =
     kept = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= steps).drop("_salt", "_r")
     numbered = kept.withColumn(step, F.row_number().over(Window.partitionBy(key).orderBy(time)))
     return numbered.where(F.col(step) <= steps)
-
-
-def pivot_steps(stepped: DataFrame, columns: Sequence[str], steps: int = 12, key: str = "pid",
-                step: str = "step", extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """Long to wide: ``<col>_<k>`` for k = 1..steps, missing when the stay has no step k.
-
-    Written as ``max(when(step == k, x))`` in one aggregate, so no distinct-values pass is
-    needed and later steps are ignored.
-    """
-    aggs = [F.max(F.when(F.col(step) == k, F.col(c))).alias(f"{c}_{k}")
-            for c in columns for k in range(1, steps + 1)]
-    return stepped.groupBy(key).agg(*aggs, *extra_aggs)

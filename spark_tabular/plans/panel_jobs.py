@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spark_tabular.operators.panel import (
-    SUMMARY_STATS, entity_summary, entity_summary_wide, first_steps, summary_aggregates)
+from spark_tabular.operators.panel import SUMMARY_STATS, entity_summary, first_steps
 from spark_tabular.operators.scaling import (
-    fit_mean_minmax, fit_standardizer, fit_weighted_fill, fit_weighted_standardizer, minmax_column,
-    standardize_column)
+    fit_fills_by, fit_mean_minmax, fit_scales_by, fit_standardizer, minmax_column, scale_by, standardize_column)
 from spark_tabular.session import job_dir, run_dir
 from spark_tabular.sources.panel import clean_panel, panel_value_columns, quarantined_steps
 from spark_tabular.sources.storage import inputs_key, materialize, save_attempt, save_json_rows
@@ -46,43 +44,75 @@ def run_ingest_patient_steps(spark: SparkSession, data_dir: str, out_dir: str |
 SUMMARY_FEATURE_ORDER = ["Age"] + [f"{m}_{s}" for s in SUMMARY_STATS for m in MEASURES]
 
 
-def summary_features_wide(spark: SparkSession, data_dir: str, slopes: bool = False,
-                          stats_dir: str | None = None) -> DataFrame:
-    """The flagship feature recipe, one row per stay: summarize, then scale, then fill.
+def summary_feature_rows(spark: SparkSession, data_dir: str, slopes: bool = False,
+                         stats_dir: str | None = None) -> DataFrame:
+    """The flagship feature recipe, one row per stay and measure: summarize, then scale, then fill.
 
-    Scaling uses a mean weighted by each measure's count and the unweighted sample standard
-    deviation, fitted on training stays; missing scaled values are then filled with the
-    count-weighted mean of the scaled training values. ``*_n`` columns are neither scaled nor
-    filled, and Age is scaled but not filled. Test stays use the training statistics.
+    Columns: pid, cohort, Age, measure and value_<statistic>. Scaling uses a mean weighted by the
+    measure's count and the unweighted sample standard deviation, fitted on training stays; missing
+    scaled values are then filled with the count-weighted mean of the scaled training values.
+    ``value_n`` is neither scaled nor filled, and Age is scaled but not filled. Test stays use the
+    training statistics, which are saved in ``stats_dir`` if it is given.
     """
-    # The per-stay table feeds two fits and the output: save it once in the shared folder,
-    # which also cuts the lineage back to the raw rows.
-    wide_path = save_attempt(entity_summary_wide(load_panel(spark, data_dir), slopes=slopes),
-                             run_dir(spark, "panel_summary_features", "wide"))
-    wide = spark.read.parquet(wide_path)
-    stats_suffixes = [s for s in SUMMARY_STATS if s != "n"] + (["slope"] if slopes else [])
-    scaled_cols = ["Age"] + [f"{m}_{s}" for s in stats_suffixes for m in MEASURES]
-    weights = {f: (None if f == "Age" else f.rsplit("_", 1)[0] + "_n") for f in scaled_cols}
-    train = wide.where(F.col("cohort") == "train")
-    scale_stats = fit_weighted_standardizer(train, scaled_cols, weights)
-    keep = ["pid", "cohort"] + [f"{m}_n" for m in MEASURES]
-    scaled = wide.select(*keep, *[standardize_column(c, scale_stats[c]).alias(c) for c in scaled_cols])
-    fill_cols = [c for c in scaled_cols if c != "Age"]
-    fills = fit_weighted_fill(scaled.where(F.col("cohort") == "train"), fill_cols, weights)
-    out = scaled.select(*keep, "Age", *[F.coalesce(F.col(c), F.lit(fills[c])).alias(c) for c in fill_cols])
+    # The summary feeds two fits and the output: save it once in the shared folder, which also
+    # cuts the lineage back to the raw rows.
+    saved = spark.read.parquet(save_attempt(entity_summary(load_panel(spark, data_dir), keep=["cohort"]),
+                                            run_dir(spark, "panel_summary_features", "summary")))
+    values = [f"value_{s}" for s in SUMMARY_STATS if s != "n"] + (["value_slope"] if slopes else [])
+    train = F.col("cohort") == "train"
+    ages = saved.where(train & (F.col("measure") == MEASURES[0])).select(F.col("age").alias("Age"))
+    age = fit_standardizer(ages, ["Age"])["Age"]
+    # One row per measure: small enough to collect, to save and to broadcast.
+    scales = _small_table(fit_scales_by(saved.where(train), "measure", values, "value_n"))
+    scaled = saved.join(F.broadcast(scales), "measure", "left").select(
+        "pid", "cohort", standardize_column("age", age).alias("Age"), "measure", "value_n",
+        *[scale_by(c).alias(c) for c in values])
+    fills = _small_table(fit_fills_by(scaled.where(train), "measure", values, "value_n"))
     if stats_dir is not None:
-        save_json_rows(spark, [{"feature": c, "mean": scale_stats[c]["mean"], "std": scale_stats[c]["std"],
-                                "fill": fills.get(c)} for c in scaled_cols], stats_dir)
-    order = SUMMARY_FEATURE_ORDER + ([f"{m}_slope" for m in MEASURES] if slopes else [])
-    return out.select("pid", "cohort", *order)
+        fitted = [r.asDict() for r in scales.join(fills, "measure").collect()]
+        save_json_rows(spark, [{"feature": "Age", **age, "fill": None}] + [
+            {"feature": f"{r['measure']}_{c.removeprefix('value_')}", "mean": r[f"mean_{c}"], "std": r[f"std_{c}"],
+             "fill": r[f"fill_{c}"] or 0.0} for c in values for r in fitted], stats_dir)
+    return scaled.join(F.broadcast(fills), "measure", "left").select(
+        "pid", "cohort", "Age", "measure", "value_n",
+        *[F.coalesce(F.col(c), F.col(f"fill_{c}"), F.lit(0.0)).alias(c) for c in values])
+
+
+def _small_table(df: DataFrame) -> DataFrame:
+    """The rows of a small aggregate, computed once."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def summary_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship features with one row per stay, as models take them: pid, cohort, Age and
+    ``<measure>_<statistic>``."""
+    rows = summary_feature_rows(spark, data_dir)
+    stats = F.struct(*[F.col(f"value_{s}").alias(s) for s in SUMMARY_STATS])
+    # A stay has one row per measure, so the list is short.
+    stays = rows.groupBy("pid").agg(F.max("cohort").alias("cohort"), F.max("Age").alias("Age"),
+                                    F.map_from_entries(F.collect_list(F.struct("measure", stats))).alias("of"))
+    return stays.select("pid", "cohort", "Age", *[F.col("of")[m][s].alias(f"{m}_{s}") for s in SUMMARY_STATS for m in MEASURES])
+
+
+def _summary_features(spark: SparkSession, data_dir: str, job: str, slopes: bool) -> DataFrame:
+    """Save the fitted statistics and the final feature table of ``job``; returns the saved table."""
+    rows = summary_feature_rows(spark, data_dir, slopes, run_dir(spark, job, "stats"))
+    stats = SUMMARY_STATS + (["slope"] if slopes else [])
+    named = [F.struct(F.concat("measure", F.lit(f"_{s}")).alias("feature"), F.col(f"value_{s}").alias("value")) for s in stats]
+    age = F.struct(F.lit("Age").alias("feature"), F.col("Age").alias("value"))
+    features = F.when(F.col("measure") == MEASURES[0], F.array(age, *named)).otherwise(F.array(*named))
+    return spark.read.parquet(save_attempt(rows.select("pid", "cohort", F.inline(features)), run_dir(spark, job, "features")))
 
 
 def run_panel_summary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship features in long form: one row per stay and feature (Age and 5 per measure)."""
-    wide = summary_features_wide(spark, data_dir, stats_dir=run_dir(spark, "panel_summary_features", "stats"))
-    rows = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-                     for f in SUMMARY_FEATURE_ORDER])
-    return wide.select("pid", "cohort", F.inline(rows))
+    return _summary_features(spark, data_dir, "panel_summary_features", slopes=False)
+
+
+def run_panel_summary_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship features with the trend of each measure as a sixth feature, ``<measure>_slope``,
+    scaled and filled like the others."""
+    return _summary_features(spark, data_dir, "panel_summary_slopes", slopes=True)
 
 
 def run_panel_series_features(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:

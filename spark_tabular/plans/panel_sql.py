@@ -41,8 +41,6 @@ ENTITY_SUMMARY_SQL = (
 
 CLEAN_PANEL_SQL = "WITH " + CLEAN_PANEL_CTE + "\nSELECT * FROM panel"
 
-_SUMMARY_FEATURES = ["Age"] + [f"{m}_{s}" for s in ["n", "avg", "min", "max", "diff"] for m in MEASURES]
-
 
 def _weight(f: str) -> str:
     return "1.0" if f == "Age" else _q(f.rsplit("_", 1)[0] + "_n")
@@ -53,36 +51,42 @@ def _scaled(f: str) -> str:
             f"ELSE (w.{_q(f)} - s.{_q('mu_' + f)}) / s.{_q('sd_' + f)} END")
 
 
-_SCALED_FEATURES = [f for f in _SUMMARY_FEATURES if not f.endswith("_n")]
-
-PANEL_SUMMARY_FEATURES_SQL = (
-    "WITH " + CLEAN_PANEL_CTE + ",\nwide0 AS (SELECT pid, max(cohort) AS cohort, avg(Age) AS Age, "
-    + ", ".join(
-        f"count({_q(m)}) / 12.0 AS {_q(m + '_n')}, avg({_q(m)}) AS {_q(m + '_avg')}, "
-        f"min({_q(m)}) AS {_q(m + '_min')}, max({_q(m)}) AS {_q(m + '_max')}"
-        for m in MEASURES)
-    + " FROM panel GROUP BY pid),\nwide AS (SELECT *, "
-    + ", ".join(f"{_q(m + '_max')} - {_q(m + '_min')} AS {_q(m + '_diff')}" for m in MEASURES)
-    + " FROM wide0),\nstats AS (SELECT "
-    + ", ".join(
-        f"sum({_weight(f)} * {_q(f)}) / nullif(sum(CASE WHEN {_q(f)} IS NOT NULL THEN {_weight(f)} END), 0) "
-        f"AS {_q('mu_' + f)}, stddev_samp({_q(f)}) AS {_q('sd_' + f)}"
-        for f in _SCALED_FEATURES)
-    + " FROM wide WHERE cohort = 'train'),\nscaled AS (SELECT w.pid, w.cohort, "
-    + ", ".join(f"w.{_q(f)}" for f in _SUMMARY_FEATURES if f.endswith("_n")) + ", "
-    + ", ".join(f"{_scaled(f)} AS {_q(f)}" for f in _SCALED_FEATURES)
-    + " FROM wide w, stats s),\nfills AS (SELECT "
-    + ", ".join(
-        f"coalesce(sum({_weight(f)} * coalesce({_q(f)}, 0)) / nullif(sum({_weight(f)}), 0), 0) AS {_q('fill_' + f)}"
-        for f in _SCALED_FEATURES if f != "Age")
-    + " FROM scaled WHERE cohort = 'train')\n"
-    + "\nUNION ALL\n".join(
-        (f"SELECT c.pid, c.cohort, '{f}' AS feature, c.{_q(f)} AS value FROM scaled c"
-         if f == "Age" or f.endswith("_n") else
-         f"SELECT c.pid, c.cohort, '{f}' AS feature, coalesce(c.{_q(f)}, fl.{_q('fill_' + f)}) AS value "
-         f"FROM scaled c, fills fl")
-        for f in _SUMMARY_FEATURES)
-)
+def _summary_features_sql(stats: list[str]) -> str:
+    features = ["Age"] + [f"{m}_{s}" for s in stats for m in MEASURES]
+    scaled_features = [f for f in features if not f.endswith("_n")]
+    return (
+        "WITH " + CLEAN_PANEL_CTE + ",\nwide0 AS (SELECT pid, max(cohort) AS cohort, avg(Age) AS Age, "
+        + ", ".join(
+            f"count({_q(m)}) / 12.0 AS {_q(m + '_n')}, avg({_q(m)}) AS {_q(m + '_avg')}, "
+            f"min({_q(m)}) AS {_q(m + '_min')}, max({_q(m)}) AS {_q(m + '_max')}, "
+            f"CASE WHEN count({_q(m)}) > 1 AND min({_q(m)}) = max({_q(m)}) THEN 0 "
+            f"WHEN count({_q(m)}) > 1 THEN regr_slope({_q(m)}, \"Time\") END AS {_q(m + '_slope')}"
+            for m in MEASURES)
+        + " FROM panel GROUP BY pid),\nwide AS (SELECT *, "
+        + ", ".join(f"{_q(m + '_max')} - {_q(m + '_min')} AS {_q(m + '_diff')}" for m in MEASURES)
+        + " FROM wide0),\nstats AS (SELECT "
+        + ", ".join(
+            f"sum({_weight(f)} * {_q(f)}) / nullif(sum(CASE WHEN {_q(f)} IS NOT NULL THEN {_weight(f)} END), 0) "
+            f"AS {_q('mu_' + f)}, stddev_samp({_q(f)}) AS {_q('sd_' + f)}"
+            for f in scaled_features)
+        + " FROM wide WHERE cohort = 'train'),\nscaled AS (SELECT w.pid, w.cohort, "
+        + ", ".join(f"w.{_q(f)}" for f in features if f.endswith("_n")) + ", "
+        + ", ".join(f"{_scaled(f)} AS {_q(f)}" for f in scaled_features)
+        + " FROM wide w, stats s),\nfills AS (SELECT "
+        + ", ".join(
+            f"coalesce(sum({_weight(f)} * coalesce({_q(f)}, 0)) / nullif(sum({_weight(f)}), 0), 0) AS {_q('fill_' + f)}"
+            for f in scaled_features if f != "Age")
+        + " FROM scaled WHERE cohort = 'train')\n"
+        + "\nUNION ALL\n".join(
+            (f"SELECT c.pid, c.cohort, '{f}' AS feature, c.{_q(f)} AS value FROM scaled c"
+             if f == "Age" or f.endswith("_n") else
+             f"SELECT c.pid, c.cohort, '{f}' AS feature, coalesce(c.{_q(f)}, fl.{_q('fill_' + f)}) AS value "
+             f"FROM scaled c, fills fl")
+            for f in features))
+
+
+PANEL_SUMMARY_FEATURES_SQL = _summary_features_sql(["n", "avg", "min", "max", "diff"])
+PANEL_SUMMARY_SLOPES_SQL = _summary_features_sql(["n", "avg", "min", "max", "diff", "slope"])
 
 DISTINCT_ENTITIES_SQL = """
 WITH per_stay AS (

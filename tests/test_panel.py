@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -64,12 +65,25 @@ def test_summary_edge_cases(spark):
     assert (c.value_diff, c.value_slope) == (0.0, None)
 
 
-def test_panel_summary_features_matches_sql(spark, sf001):
-    got = panel_jobs.run_panel_summary_features(spark, sf001)
+@pytest.mark.parametrize("job, sql, per_stay", [
+    (panel_jobs.run_panel_summary_features, panel_sql.PANEL_SUMMARY_FEATURES_SQL, 186),
+    (panel_jobs.run_panel_summary_slopes, panel_sql.PANEL_SUMMARY_SLOPES_SQL, 223)])
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_summary_features_match_sql(spark, request, tables, job, sql, per_stay):
+    data_dir = request.getfixturevalue(tables)
+    got = job(spark, data_dir)
     cols = ["pid", "cohort", "feature", "value"]
-    assert got.columns == cols
-    want = duck(sf001).execute(panel_sql.PANEL_SUMMARY_FEATURES_SQL).fetchall()
-    assert_same_rows(got, want, cols, ["pid", "feature"], tol=1e-6)
+    assert got.columns == cols and got.count() == per_stay * got.select("pid").distinct().count()
+    assert_same_rows(got, duck(data_dir).execute(sql).fetchall(), cols, ["pid", "feature"], tol=1e-6)
+
+
+def test_wide_summary_features_equal_the_long_ones(spark, odd):
+    long = {(r.pid, r.feature): r.value for r in panel_jobs.run_panel_summary_features(spark, odd).collect()}
+    wide = panel_jobs.summary_features_wide(spark, odd)
+    assert wide.columns == ["pid", "cohort", *panel_jobs.SUMMARY_FEATURE_ORDER]
+    got = {(r.pid, f): r[f] for r in wide.collect() for f in panel_jobs.SUMMARY_FEATURE_ORDER}
+    assert got.keys() == long.keys()
+    assert all(got[k] == pytest.approx(long[k], abs=1e-9) if long[k] is not None else got[k] is None for k in long)
 
 
 def test_distinct_entities_matches_sql(spark, odd):
