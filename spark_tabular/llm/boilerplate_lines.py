@@ -2,7 +2,8 @@
 
 A line's site-relative frequency is the number of the site's pages that hold it, divided by all pages
 of the site. Menus, banners and notices score high; sentences of an article don't. Pages with equal
-text count once, so that copies of an article don't turn its sentences into boilerplate.
+text count once, and near copies hardly more, so that copies of an article don't turn its sentences into
+boilerplate: what counts is on how many otherwise different pages a line stands.
 """
 
 from __future__ import annotations
@@ -17,24 +18,36 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1,
-                   min_pages: int = 5) -> DataFrame:
+def frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05,
+                   min_pages: int = 3) -> DataFrame:
     """The lines on over ``max_ratio`` of their site's pages, and on ``min_pages`` at least.
 
     Returns ``site``, ``line`` (a 64-bit hash of the trimmed line) and ``ratio``. A null site is a
     site of its own. Blank lines and null texts don't count. The hash of site, page and line together
     deals out the rows, so a site with a third of all pages is spread over all tasks.
+
+    Lines on enough pages are counted again by what else is on these pages: the least and the greatest
+    digest of the other lines. Near copies mostly share both, different pages don't. The mean number of
+    distinct ones stands for the pages; it never exceeds their number, so the first count loses nothing.
     """
     page = pages.select(F.col(site).alias("site"), F.xxhash64(F.col(text)).alias("page"), F.col(text).alias("text")).where("text is not null")
-    keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_key))
-    lines = page.select("site", "page", F.explode(keys).alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("pages"))
-    totals = page.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("all_pages"))
+    filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    lines = page.select("site", "page", F.explode(F.array_distinct(F.transform(filled, _line_key))).alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("pages"))
+    totals = saved(page.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("all_pages")), "site-pages")
     often = lines.where(F.col("pages") >= min_pages).join(totals.withColumnRenamed("site", "of_site"), F.col("site").eqNullSafe(F.col("of_site")))
-    return often.select("site", "line", (F.col("pages") / F.col("all_pages")).alias("ratio")).where(F.col("ratio") > max_ratio)
+    often = saved(often.where(F.col("pages") / F.col("all_pages") > max_ratio).select("of_site", F.col("line").alias("of_line"), "all_pages"), "repeated-lines")
+
+    marked = page.select("site", F.array_sort(F.array_distinct(F.transform(filled, lambda x: F.struct(F.md5(F.trim(x)).alias("mark"), _line_key(x).alias("line"))))).alias("marks"))
+    other = lambda at, then: F.coalesce(F.when(F.get("marks", at)["line"] == F.col("found.line"), F.get("marks", then)["mark"]).otherwise(F.get("marks", at)["mark"]), F.lit(""))
+    size = F.size("marks")
+    held = marked.select("site", "marks", F.explode("marks").alias("found")).select("site", "found.line", other(F.lit(0), F.lit(1)).alias("least"), other(size - 1, F.greatest(size - 2, F.lit(0))).alias("most"))
+    held = held.join(small_side(often, 48), F.col("site").eqNullSafe(F.col("of_site")) & (F.col("line") == F.col("of_line")))
+    counted = held.groupBy("site", "line", "all_pages").agg(((F.count_distinct("least") + F.count_distinct("most")) / 2).alias("pages"))
+    return counted.where(F.col("pages") >= min_pages).select("site", "line", (F.col("pages") / F.col("all_pages")).alias("ratio")).where(F.col("ratio") > max_ratio)
 
 
-def drop_frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1,
-                        min_pages: int = 5, dropped: str | None = None) -> DataFrame:
+def drop_frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05,
+                        min_pages: int = 3, dropped: str | None = None) -> DataFrame:
     """``pages`` without its sites' boilerplate lines; every row and column stays.
 
     A text of which no line is left becomes empty; a null text stays null. ``dropped`` names a new
@@ -55,7 +68,7 @@ def drop_frequent_lines(pages: DataFrame, site: str = "source", text: str = "tex
 
 
 def run_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines its source repeats on over a tenth of its documents.
+    """Every document without the lines its source repeats on over a twentieth of its documents.
 
     One row per document: ``doc_id``, ``text`` and ``lines_dropped``.
     """
@@ -66,10 +79,17 @@ def run_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 #: The same in plain SQL over a table ``documents``.
 BOILERPLATE_LINES_SQL = r"""
 with page as (select distinct source, text from documents where text is not null),
-line as (select distinct source, text, trim(x, ' ') as line from (select source, text, unnest(string_split(text, chr(10))) as x from page) where trim(x, ' ') <> ''),
+lines as (select source, list_distinct(list_filter(list_transform(string_split(text, chr(10)), lambda x: trim(x, ' ')), lambda x: x <> '')) as lines from page),
+marked as (select source, lines, list_sort(list_transform(lines, lambda x: md5(x))) as marks from lines),
+line as (select source, marks, unnest(lines) as line from marked),
+held as (
+    select source, line, coalesce(case when marks[1] = md5(line) then marks[2] else marks[1] end, '') as least,
+        coalesce(case when marks[-1] = md5(line) then marks[greatest(len(marks) - 1, 1)] else marks[-1] end, '') as most
+    from line),
 often as (
-    select source, line from line group by source, line
-    having count(*) >= 5 and count(*) > 0.1 * (select count(*) from page p where p.source is not distinct from line.source)),
+    select source, line from held group by source, line
+    having count(distinct least) + count(distinct most) >= 2 * 3
+        and (count(distinct least) + count(distinct most)) / 2 > 0.05 * (select count(*) from page p where p.source is not distinct from held.source)),
 doc as (
     select doc_id, text, string_split(text, chr(10)) as lines,
         coalesce((select list(line) from often o where o.source is not distinct from d.source), []) as known

@@ -43,6 +43,18 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert boilerplate_lines.drop_frequent_lines(docs, dropped="gone").where("gone > 0").count() == 0
 
 
+def test_lines_of_small_and_large_sites_go_and_those_of_near_copies_stay(spark):
+    # Made-up pages: each has sentences of its own, and every site has one notice on some of its pages.
+    own = lambda site, i: [f"{site} page {i} says {k}" for k in range(9)]
+    rows = [("small", i, [*own("small", i), "notice"]) for i in range(4)]
+    rows += [("large", i, [*own("large", i), *["notice"] * (i % 12 == 0)]) for i in range(240)]
+    rows += [("copies", i, own("copies", i if i > 4 else 0)[:8] + [f"edited {i}"]) for i in range(20)]
+    docs = spark.createDataFrame([(s, i, "\n".join(x)) for s, i, x in rows], "source string, doc_id long, text string")
+    found = boilerplate_lines.drop_frequent_lines(docs, dropped="gone").where("gone > 0").collect()
+    assert {(r.source, r.doc_id) for r in found} == {(s, i) for s, i, x in rows if "notice" in x}
+    assert all(r.gone == 1 and "notice" not in r.text for r in found)
+
+
 def test_leaks_match_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         same_as_sql(decontamination.run_benchmark_leaks(spark, folder), decontamination.BENCHMARK_LEAKS_SQL, folder)
