@@ -3,7 +3,7 @@
 The search finds every long token with a digit, known key formats, and every value assigned to a name like ``password``.
 Most such tokens are harmless (order numbers, digests, identifiers). The forest tells them apart by length,
 character transitions, how much of the token dictionary words cover, where the text comes from, and
-the words before the token. It learns from labelled findings.
+the words before the token. It learns from labelled findings, and from other values put in their places.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from spark_tabular.llm.common import read_table, saved
 
 NAMES = r"passw(?:or)?d|passphrase|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credential"
-FINDING = re.compile(rf"(?i:{NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?([^\s\"'<>]{{6,}})|(?<![\w+/.@=-])([A-Za-z0-9+/_-]{{16,}}={{0,2}})(?![\w@])")
+#: A whole setting's name up to its value. Each name starts in one place and is read once, however long it is.
+SETTING = re.compile(r"(?<![\w.-])([\w.-]++)[\"']?\s*+[:=]\s*+[\"']?")
+VALUE = re.compile(r"[^\s\"'<>]{6,}")
+LONG = re.compile(r"(?<![\w+/.@=-])[A-Za-z0-9+/_-]{16,}={0,2}(?![\w@])")
 NAME = re.compile(NAMES, re.IGNORECASE)
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Words before a token that speak for other kinds of long tokens.
@@ -30,6 +33,10 @@ EXAMPLES = ("test", "tests", "example", "examples", "sample", "fixture", "fixtur
 #: Formats that their issuers define, so that a match is a secret, and writings that never are one.
 SECRET_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35})$"
 HARMLESS_FORMAT = r"^([0-9]+|[0-9]{1,4}([-/_][0-9]{1,4})+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[a-z]+([-_/][a-z]+)+[-_/]?[0-9]*)$"
+#: Values that stand where a secret would, or say something about it.
+PLACEHOLDERS = ("disabled", "enabled", "required", "optional", "missing", "invalid", "expired", "unknown", "default", "undefined", "changeme", "placeholder", "redacted", "example",
+                "your_password", "your-token-here", "xxxxxxxx", "********", "${PASSWORD}", "{{secret}}", "$TOKEN_VALUE", "os.environ", "process.env")
+PLACEHOLDER = r"(?i)^(" + "|".join(w for w in PLACEHOLDERS if w.isalpha()) + r"|your[_-].*|x{4,}|[*.]{4,}|\$\{?[a-z_]+\}?|\{\{.*|os\.environ.*|process\.env.*)[.,;:!?)]*$"
 
 FEATURES = ("length", "transitions", "digits", "upper", "variety", "coverage", "path_depth", "example_path", "named", "assigned", "quoted", "harmless")
 
@@ -46,23 +53,38 @@ def _coverage(token: str, words: frozenset[str]) -> float:
     return covered / len(token)
 
 
-def token_features(text: str, start: int, end: int, path: str, words: frozenset[str]) -> list[float]:
-    """The numbers the forest sees, in the order of ``FEATURES``; long tokens are judged by 256 characters."""
-    token, before = text[start:min(end, start + 256)], text[max(0, start - 40):start]
+def token_shape(token: str, words: frozenset[str]) -> list[float]:
+    """The features that a token has anywhere: the first six of ``FEATURES``."""
     kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in token]
+    return [float(len(token)), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(token), kinds.count("0") / len(token), kinds.count("A") / len(token),
+            len(set(token)) / len(token), _coverage(token, words)]
+
+
+def token_features(text: str, start: int, end: int, path: str, words: frozenset[str], named: bool = False) -> list[float]:
+    """The numbers the forest sees, in the order of ``FEATURES``. ``named``: it is the value of a name like ``password``."""
+    before = text[max(0, start - 40):start]
     near = re.findall(r"[\w-]+", before.lower())[-3:]
     parts = re.split(r"[/\\._-]+", path.lower())
-    return [float(end - start), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(token), kinds.count("0") / len(token), kinds.count("A") / len(token),
-            len(set(token)) / len(token), _coverage(token, words), float(path.count("/")), float(any(p in EXAMPLES for p in parts)),
-            float(any(NAME.search(w) for w in near)), float(before.rstrip(" \"'")[-1:] in ("=", ":") and before != ""), float(before[-1:] in ("'", '"') and before != ""),
+    return [*token_shape(text[start:end], words), float(path.count("/")), float(any(p in EXAMPLES for p in parts)),
+            float(named or any(NAME.search(w) for w in near)), float(named or before.rstrip(" \"'")[-1:] in ("=", ":") and before != ""), float(before[-1:] in ("'", '"') and before != ""),
             float(any(w in HARMLESS for w in near))]
 
 
-def find_tokens(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each possible secret."""
-    for m in FINDING.finditer(text):
-        if m[1] or any(c.isdigit() for c in m[2]) or re.match(SECRET_FORMAT, m[2]):
-            yield m.span(1 if m[1] else 2)
+def find_tokens(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of each possible secret, and whether it is the value of a name like ``password``."""
+    values = []
+    if NAME.search(text):
+        for m in SETTING.finditer(text):
+            if NAME.search(m[1]) and (value := VALUE.match(text, m.end())) and (not values or value.start() >= values[-1][1]):
+                values.append((*value.span(), True))
+    at = 0
+    for m in LONG.finditer(text):
+        while at < len(values) and values[at][1] <= m.start():
+            yield values[at]
+            at += 1
+        if (at == len(values) or values[at][0] >= m.end()) and (any(c.isdigit() for c in m[0]) or re.match(SECRET_FORMAT, m[0])):
+            yield *m.span(), False
+    yield from values[at:]
 
 
 def findings(docs: DataFrame, words: list[str], key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -73,23 +95,46 @@ def findings(docs: DataFrame, words: list[str], key: str = "doc_id", text: str =
     def scan(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known = frozenset(shared.value)
         for texts, paths in batches:
-            yield pd.Series([[{"start": s, "end": e, "token": t[s:e], "features": token_features(t, s, e, p or "", known)} for s, e in find_tokens(t)] if t else []
+            yield pd.Series([[{"start": s, "end": e, "token": t[s:e], "features": token_features(t, s, e, p or "", known, named)} for s, e, named in find_tokens(t)] if t else []
                              for t, p in zip(texts, paths)], dtype=object)
 
     return docs.select(F.col(key).alias(key), F.explode(scan(F.col(text), F.col(path).cast("string"))).alias("f")).select(key, "f.*")
 
 
+def _feature(name: str) -> Column:
+    return F.element_at("features", FEATURES.index(name) + 1)
+
+
 def label_by_format(found: DataFrame) -> DataFrame:
     """The findings whose writing settles the matter, with ``secret`` 1 or 0.
 
-    Issuers' key formats and values assigned to a password or the like are secrets; other plain
-    numbers, dates, UUIDs and hyphenated words are not.
+    Issuers' key formats are secrets. So are values assigned to a password or the like, unless they are
+    placeholders or consist of dictionary words. Other plain numbers, dates, UUIDs and hyphenated words are not.
     """
-    named, assigned = (F.element_at("features", FEATURES.index(f) + 1) > 0 for f in ("named", "assigned"))
-    secret = F.when(F.col("token").rlike(SECRET_FORMAT) | (named & assigned), 1).when(F.col("token").rlike(HARMLESS_FORMAT), 0)
+    letters = F.length(F.regexp_replace("token", r"\P{L}", ""))
+    plain = ~F.col("token").rlike("[0-9]") & (letters > 0) & (F.round(_feature("coverage") * F.length("token")) >= letters)
+    secret = (F.when(F.col("token").rlike(SECRET_FORMAT), 1).when(F.col("token").rlike(PLACEHOLDER), 0)
+              .when((_feature("named") > 0) & (_feature("assigned") > 0), F.when(plain, 0).otherwise(1)).when(F.col("token").rlike(HARMLESS_FORMAT), 0))
     return found.withColumn("secret", secret).where("secret is not null")
 
 
+def with_other_values(labelled: DataFrame, words: list[str]) -> DataFrame:
+    """``labelled``, and every assigned secret twice more with another value in its place.
+
+    One is harmless: a placeholder or a dictionary word. The other is a short password, such a word with
+    digits in it. So the forest can't go by the place alone, even where a corpus assigns nothing but keys.
+    """
+    known, plain = frozenset(words), [w for w in words if len(w) >= 6][:1000]
+    harmless = [*PLACEHOLDERS * max(1, len(plain) // len(PLACEHOLDERS)), *plain]
+    short = [f"{w[:4 + i % 5]}{i * 7 % 10 ** (1 + i % 4)}{w[:i % 3]}" for i, w in enumerate(w for w in harmless if w.isalpha())]
+    rows = [(i, kind, token_shape(w, known)) for kind, values in enumerate((harmless, short)) for i, w in enumerate(values)]
+    shapes = F.broadcast(labelled.sparkSession.createDataFrame(rows, "number int, kind int, shape array<double>"))
+    places = labelled.where((F.col("secret") == 1) & (_feature("named") > 0) & (_feature("assigned") > 0)).withColumn("kind", F.explode(F.array(F.lit(0), F.lit(1))))
+    places = places.withColumn("number", F.pmod(F.xxhash64("token", "start"), F.when(F.col("kind") == 0, len(harmless)).otherwise(len(short))).cast("int"))
+    other = places.join(shapes, ["kind", "number"]).withColumn("features", F.concat("shape", F.slice("features", 7, len(FEATURES) - 6))).withColumn("secret", F.col("kind"))
+    return labelled.unionByName(other.select(labelled.columns))
+
+
 def dictionary(docs: DataFrame, text: str = "text", size: int = 5000) -> list[str]:
     """The ``size`` words of three to twelve letters that the most documents use."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"(?<![\p{L}\p{N}])(\p{L}{3,12})(?![\p{L}\p{N}])")))
@@ -121,5 +166,6 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     are. The secrets themselves aren't returned.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    found = saved(findings(docs, dictionary(docs)), "possible-secrets")
-    return keep_secrets(found, label_by_format(found)).select("doc_id", "start", "end", "score")
+    words = dictionary(docs)
+    found = saved(findings(docs, words), "possible-secrets")
+    return keep_secrets(found, saved(with_other_values(label_by_format(found), words), "labelled-secrets")).select("doc_id", "start", "end", "score")

@@ -89,3 +89,24 @@ def test_secrets_are_told_from_other_long_tokens(spark, odd_docs, no_docs):
     for other in (odd_docs, no_docs):
         found = secret_scan.findings(other, secret_scan.dictionary(other))
         assert secret_scan.keep_secrets(found, secret_scan.label_by_format(found)).count() == 0
+
+
+def test_short_secrets_are_kept_and_placeholders_are_not(spark):
+    # Made-up credentials.
+    texts = [f'see token = "{i * 7919 + 12345:05x}{i * 104729 + 99991:08x}{i:04x}" between the ordinary words' for i in range(300)] + [f"invoice {i + 4000:04d}{i:012d} of the day" for i in range(300)]
+    secrets = ["password           = hunter2x", "DB_PASSWORD_PROD=hunter2x", "foo: secret: k3yb0ard"]
+    harmless = ["token = disabled", "password: required", "secret = ordinary", "api_key=your_api_key"]
+    docs = spark.createDataFrame([(i, t, "a/b") for i, t in enumerate([*texts, *secrets, *harmless])], "doc_id long, text string, source string")
+    words = secret_scan.dictionary(docs)
+    found = secret_scan.findings(docs, words)
+    assert found.where("doc_id >= 600").count() == 7
+    labelled = secret_scan.label_by_format(found)
+    assert {r.doc_id: r.secret for r in labelled.where("doc_id >= 600").collect()} == {600 + i: int(i < 3) for i in range(7)}
+    kept = secret_scan.keep_secrets(found, secret_scan.with_other_values(labelled.where("doc_id < 600"), words))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(300), 600, 601, 602]
+
+
+def test_long_tokens_are_judged_whole():
+    # A made-up token.
+    text = "a" * 300 + "0123456789" * 30
+    assert secret_scan.token_features(text, 0, len(text), "", frozenset())[2] == 0.5
