@@ -3,7 +3,7 @@
 Patterns find mail addresses, IP addresses, card and phone numbers. Other writings of the same data,
 such as a phone number without its country code, match no pattern. They become nodes of a random field, together with the
 matches: neighbours are linked in a chain, and each token is also linked to the last one that
-repeats or resembles it, however far away. Loopy message passing then lets sure findings name unsure
+repeats or resembles it and to a match that does, however far away. Loopy message passing then lets sure findings name unsure
 ones, so that one piece of data has one label throughout a document.
 """
 
@@ -34,6 +34,8 @@ DIGIT = re.compile(r"[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 #: Writings that may be personal data: numbers with separators, and user names with a digit.
 CANDIDATE = re.compile(r"(?<![^\s(\[\"'<,;:])\(?[0-9][0-9().\x20/-]{5,}[0-9]|(?<![^\s(\[\"'<,;:])[A-Za-z][A-Za-z_-]*[.][0-9]+(?![\w.@])")
+#: A run of characters that a user name may have. Dots and hyphens at its ends belong to the sentence.
+USER = re.compile(r"(?<![\w@.%+-])[A-Za-z0-9._%+-]++(?![\w@])")
 
 Span = tuple[int, int, int]
 
@@ -101,30 +103,50 @@ def _resembles(text: str, start: int, end: int) -> list[str]:
     """Keys that different writings of the same data share."""
     token = text[start:end].lower()
     digits = NOT_DIGIT.sub("", token)
-    name = token.partition("@")[0]
+    name = token.partition("@")[0].strip(".-")
     keys = [digits, digits[-10:]] if len(digits) >= 7 else []
     return [*dict.fromkeys(keys + ([name] if any(c.isalpha() for c in name) else []))]
 
 
+def _candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+    """Writings that may be personal data: by their form, or as the user name of an address in the text."""
+    if DIGIT.search(text):
+        yield from (m.span() for m in CANDIDATE.finditer(text))
+    names = {text[s:e].partition("@")[0].strip(".-").lower() for s, e, k in known if k == 0} - {""}
+    for m in USER.finditer(text) if names else ():
+        name = m[0].strip(".-")
+        if name.lower() in names:
+            start = m.start() + m[0].index(name)
+            yield start, start + len(name)
+
+
 def document_nodes(text: str, known: list[Span]) -> Nodes:
     """The field of a document: its pattern matches and the other candidates.
 
-    Links go to the next node and to the last one with an equal key, so they grow with the nodes.
+    Links go to the next node, to the last one with an equal key, and from other candidates to the first
+    match with an equal key, so they grow with the nodes.
     """
     spans, last, i = list(known), -1, 0
-    if DIGIT.search(text):
-        for m in CANDIDATE.finditer(text):
-            while i < len(known) and known[i][0] < m.end():
-                last, i = max(last, known[i][1]), i + 1
-            if m.start() >= last:
-                spans.append((*m.span(), -1))
+    for start, end in sorted(set(_candidates(text, known))):
+        while i < len(known) and known[i][0] < end:
+            last, i = max(last, known[i][1]), i + 1
+        if start >= last:
+            spans.append((start, end, -1))
+            last = end
     spans.sort()
+    keys = [_resembles(text, s, e) for s, e, _ in spans]
+    matched: dict[str, int] = {}
+    for j, (_, _, kind) in enumerate(spans):
+        for key in keys[j] if kind >= 0 else ():
+            matched.setdefault(key, j)
     seen: dict[str, int] = {}
     links = [(j, j + 1, 0) for j in range(len(spans) - 1) if spans[j + 1][0] - spans[j][1] < 80]
-    for j, (start, end, _) in enumerate(spans):
-        for key in _resembles(text, start, end):
+    for j, (_, _, kind) in enumerate(spans):
+        for key in keys[j]:
             if key in seen and seen[key] != j:
                 links.append((seen[key], j, 1))
+            if kind < 0 and key in matched:
+                links.append((min(j, matched[key]), max(j, matched[key]), 1))
             seen[key] = j
     return Nodes(spans, np.array([_features(text, s, e) for s, e, _ in spans]).reshape(-1, FEATURES), np.array(sorted(set(links)), np.int64).reshape(-1, 3))
 
@@ -136,10 +158,14 @@ class RandomField:
     node: np.ndarray
     pair: np.ndarray
 
-    def marginals(self, nodes: Nodes, known: np.ndarray, rounds: int = 10) -> np.ndarray:
-        """Label probabilities by loopy message passing; labels in ``known`` (or -1) are held fixed."""
+    def marginals(self, nodes: Nodes, known: np.ndarray, change: float = 1e-4) -> np.ndarray:
+        """Label probabilities by loopy message passing; labels in ``known`` (or -1) are held fixed.
+
+        Rounds go on until no message moves by over ``change``. From the hundredth on, messages move less and
+        less, so that those which would swing for ever settle too.
+        """
         own = nodes.features @ self.node
-        own[known >= 0] = -1e3
+        own[known >= 0] = -1e9
         own[known >= 0, known[known >= 0]] = 0
         if len(nodes.links):
             a, b, kind = nodes.links.T
@@ -147,13 +173,16 @@ class RandomField:
             pair = np.concatenate([self.pair[kind], self.pair[kind].transpose(0, 2, 1)])
             back = np.roll(np.arange(len(source)), len(a))
             sent = np.zeros((len(source), NONE + 1))
-            for _ in range(rounds):
+            moved, step = np.inf, 0
+            while moved > change:
+                step += 1
                 belief = own.copy()
                 np.add.at(belief, target, sent)
                 out = (belief[source] - sent[back])[:, :, None] + pair
                 top = out.max(axis=1)
                 new = top + np.log(np.exp(out - top[:, None]).sum(axis=1))
-                sent = 0.5 * sent + 0.5 * (new - new.max(axis=1, keepdims=True))
+                move = 0.5 * min(1, 0.99 ** (step - 100)) * (new - new.max(axis=1, keepdims=True) - sent)
+                sent, moved = sent + move, np.abs(move).max()
             np.add.at(own, target, sent)
         odds = np.exp(own - own.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
@@ -162,8 +191,9 @@ class RandomField:
 def fit_random_field(fields: list[Nodes], steps: int = 300, rate: float = 0.1, penalty: float = 1e-3) -> RandomField:
     """Fit by pseudo-likelihood: each label given its features and its neighbours' labels.
 
-    Pattern matches have their kind as label, other candidates none. In half of the cases the
-    features of a match are hidden, so that its links must explain it.
+    Pattern matches have their kind as label, other candidates none. Candidates that repeat a match may
+    be either, so nothing is learned from them. In half of the cases the features of a match are
+    hidden, so that its links must explain it.
     """
     model = RandomField(np.zeros((FEATURES, NONE + 1)), np.stack([np.zeros((NONE + 1,) * 2), 2 * np.eye(NONE + 1)]))
     fields = [f for f in fields if f.spans]
@@ -175,6 +205,10 @@ def fit_random_field(fields: list[Nodes], steps: int = 300, rate: float = 0.1, p
     offsets = np.cumsum([0] + [len(f.spans) for f in fields])
     links = np.concatenate([f.links + [o, o, 0] for f, o in zip(fields, offsets)])
     a, b, kind = links.T
+    unsure = (kind == 1) & ((labels[a] < NONE) != (labels[b] < NONE))
+    sure = np.ones((len(labels), 1))
+    sure[np.where(labels[a] < NONE, b, a)[unsure]] = 0
+    a, b, kind = links[(sure[a, 0] > 0) & (sure[b, 0] > 0)].T
     hidden = np.random.default_rng(3).random(len(labels)) < 0.5
     features = np.where(hidden[:, None] & (labels < NONE)[:, None], np.eye(FEATURES)[0], features)
     true = np.eye(NONE + 1)[labels]
@@ -183,7 +217,7 @@ def fit_random_field(fields: list[Nodes], steps: int = 300, rate: float = 0.1, p
         np.add.at(score, a, model.pair[kind, :, labels[b]])
         np.add.at(score, b, model.pair[kind, labels[a]])
         error = np.exp(score - score.max(axis=1, keepdims=True))
-        error = (error / error.sum(axis=1, keepdims=True) - true) / len(labels)
+        error = sure * (error / error.sum(axis=1, keepdims=True) - true) / len(labels)
         pair = np.zeros_like(model.pair)
         np.add.at(pair, (kind, slice(None), labels[b]), error[a])
         np.add.at(pair, (kind, labels[a]), error[b])
@@ -195,7 +229,7 @@ def fit_random_field(fields: list[Nodes], steps: int = 300, rate: float = 0.1, p
 def find_spans(text: str, model: RandomField, least: float = 0.6) -> tuple[list[Span], list[Span]]:
     """The pattern matches of a text, and all its spans with those that the field adds."""
     base = pattern_spans(text)
-    if not DIGIT.search(text):
+    if not base and not DIGIT.search(text):
         return base, base
     nodes = document_nodes(text, base)
     known = np.array([k for *_, k in nodes.spans], np.int64)
@@ -207,8 +241,8 @@ def find_spans(text: str, model: RandomField, least: float = 0.6) -> tuple[list[
 
 
 def train_on_sample(docs: DataFrame, text: str = "text", sample: int = 20_000) -> RandomField:
-    """Fit the field on about ``sample`` texts with digits (all, if fewer), chosen by a hash of the text."""
-    texts = docs.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9]"))
+    """Fit the field on about ``sample`` texts with digits or addresses (all, if fewer), chosen by a hash of the text."""
+    texts = docs.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9@]"))
     share = min(1.0, sample / max(1, texts.count()))
     chosen = texts.where(F.pmod(F.xxhash64(F.lit("field"), "t"), F.lit(1 << 30)) < int(share * (1 << 30)))
 

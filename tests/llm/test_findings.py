@@ -77,6 +77,18 @@ def test_repeats_of_personal_data_are_found_in_other_writings(spark, odd_docs, n
         assert found.count() == docs.count() and found.where("f.n_email + f.n_ip + f.n_card + f.n_phone > 0").count() == 0
 
 
+def test_many_repeats_and_user_names_have_the_label_of_their_match(spark):
+    # Made-up numbers and addresses.
+    texts = [f"Call +1 (342) 555-0{i} today, again +1 (342) 555-0{i}, and write to user.{i}@mail.example.com, yes user.{i}@mail.example.com." for i in range(100, 160)] + ["Order 123456 77 of 2021."] * 5
+    model = personal_data.train_on_sample(spark.createDataFrame([(t,) for t in texts], "text string"))
+    text = "Call +1 (342) 555-0190 now. " + f"Later try (342) 555-0190 again. {'Nothing to see here. ' * 5}" * 40
+    assert len(personal_data.find_spans(text, model)[1]) == 41
+    for name in ("jane.doe", "jdoe42"):
+        text = f"Write to {name}@mail.example.com. " + f"Then {name.title()} answers, or {name}. {'Nothing to see here. ' * 5}" * 20 + f"Not x{name} or {name}x."
+        spans = personal_data.find_spans(text, model)[1]
+        assert [text[s:e].lower() for s, e, k in spans if k == 0] == [f"{name}@mail.example.com", *[name] * 40] and len(spans) == 41
+
+
 def test_secrets_are_told_from_other_long_tokens(spark, odd_docs, no_docs):
     # Made-up credentials and numbers.
     hexes = [f"{i * 7919 + 12345:05x}" * 6 for i in range(80)]
