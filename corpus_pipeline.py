@@ -37,8 +37,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts to token ids and decode them again; returns their numbers and digests."""
-    return digest_pieces(docs)
+    """Encode the texts to token ids, which a model is trained on; returns them with their number and digests."""
+    return digest_pieces(docs, keep_ids=True)
 
 
 STAGES = [

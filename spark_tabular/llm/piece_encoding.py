@@ -274,10 +274,10 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
     return decode(ids)
 
 
-def piece_round_trip(text: Column, model: str | None = None) -> Column:
-    """Encode a text and decode it again, returning digests instead of the ids themselves.
+def piece_round_trip(text: Column, model: str | None = None, keep_ids: bool = False) -> Column:
+    """Encode a text and decode it again, returning digests, and with ``keep_ids`` the ids themselves.
 
-    A struct of ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and
+    A struct of ``ids`` (if kept), ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and
     ``decoded_sha256`` (of the decoded text in UTF-8). A null text counts as an empty one.
     """
     shared = _shared(model)
@@ -285,17 +285,17 @@ def piece_round_trip(text: Column, model: str | None = None) -> Column:
     def digests(encoder: PieceEncoder, ids: list[int]) -> tuple[int, str, str]:
         return len(ids), hashlib.sha256(",".join(map(encoder.decimal.__getitem__, ids)).encode()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    @F.pandas_udf(("ids array<int>, " if keep_ids else "") + "n_tokens long, ids_sha256 string, decoded_sha256 string")
     def compute(texts: pd.Series) -> pd.DataFrame:
         encoder = _encoder(shared)
-        found = [digests(encoder, ids) for ids in encoder.encode([t or "" for t in texts])]
-        return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        found = [(*((np.array(ids, np.int32),) if keep_ids else ()), *digests(encoder, ids)) for ids in encoder.encode([t or "" for t in texts])]
+        return pd.DataFrame(found, columns=[*(["ids"] if keep_ids else []), "n_tokens", "ids_sha256", "decoded_sha256"])
     return compute(text)
 
 
-def digest_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): its id and the digests of its token ids."""
-    return docs.select("doc_id", piece_round_trip(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+def digest_pieces(docs: DataFrame, model: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text``): its id and the digests of its token ids, after the ``ids`` if kept."""
+    return docs.select("doc_id", piece_round_trip(F.col("text"), model, keep_ids).alias("found")).select("doc_id", "found.*")
 
 
 def run_piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

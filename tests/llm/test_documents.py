@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spark_tabular.llm import boilerplate_lines, decontamination, language_id, language_model, piece_encoding, simhash
 from tests.conftest import duck
 
@@ -172,3 +174,12 @@ def test_pieces_on_odd_rows(odd_docs, no_docs):
     both = odd_docs.select("text", piece_encoding.encode_pieces(F.col("text")).alias("ids")).select("text", "ids", piece_encoding.decode_pieces(F.col("ids")).alias("again"))
     assert all((r.text or "") == r.again for r in both.collect())
     assert piece_encoding.digest_pieces(odd_docs).count() == odd_docs.count() and piece_encoding.digest_pieces(no_docs).count() == 0
+
+
+def test_encoded_documents_hold_their_token_ids(spark, odd_docs):
+    rows = corpus_pipeline.encode_documents(spark, odd_docs.where("doc_id <= 33"), "").collect()
+    texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
+    with open(piece_encoding.default_model(), "rb") as file:
+        library = piece_encoding.PieceEncoder(file.read()).library
+    assert len(rows) == 24 and all(r.ids == library.encode(texts[r.doc_id]) and r.n_tokens == len(r.ids) for r in rows)
+    assert all(r.ids_sha256 == hashlib.sha256(",".join(map(str, r.ids)).encode()).hexdigest() for r in rows)
