@@ -156,6 +156,21 @@ def test_neural_probabilities_sum_to_one_and_use_the_context():
     assert np.allclose(odds.sum(axis=1), 1) and odds[0].argmax() == 1 and odds[1].argmax() == 0
 
 
+def test_every_frequent_word_has_a_vector_and_tells_the_next_one(spark):
+    # Made-up texts: 300 words, each always followed by the same other one.
+    docs = spark.createDataFrame([(i, " ".join(f"a{(i * 7 + k * 13) % 300} b{(i * 7 + k * 13) % 300}" for k in range(100))) for i in range(300)], "doc_id long, text string")
+    few, all_words = (language_model.score_texts(docs, docs, enough=n).agg(F.sum("score") / F.sum("n_tokens")).first()[0] for n in (1000, 50))
+    assert all_words > few + 0.3
+
+
+def test_probabilities_of_single_words_are_those_of_all():
+    random = np.random.default_rng(1)
+    model = language_model.fit_log_bilinear(random.integers(0, 9, (11, 11, 11)), steps=50)
+    codes = np.arange(11 ** 3)
+    every = model.log_probabilities(codes // 11 % 11, codes % 11)
+    assert np.allclose(model.log_probabilities_of(codes), every[codes, codes // 121], atol=1e-4)
+
+
 ENCODER = None
 
 
