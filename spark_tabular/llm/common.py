@@ -35,9 +35,22 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     lost executor costs a reread instead of a recomputation."""
     path = run_dir(df.sparkSession, "llm", label)
     df.write.parquet(path)
+    _written[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Folders that ``saved`` made in this process, by their unique last name.
+_written: dict[str, str] = {}
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``saved`` returned, once all that is read from them is saved itself."""
+    for table in tables:
+        for name in {file.rsplit("/", 2)[1] for file in table.inputFiles()} & _written.keys():
+            path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+            path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small_side(df: DataFrame, row_bytes: int, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for a broadcast if its counted rows fit ``max_bytes``; else leave the join to
     shuffle. Call it on saved tables, since it counts them."""
