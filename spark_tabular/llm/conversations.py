@@ -130,17 +130,19 @@ def _segments(marked: DataFrame, size: int) -> DataFrame:
     role = F.when(role.isin("s", "u", "a"), role).otherwise("x")
     code = F.when(F.col("fault").isin("blank", "duplicate"), "-").when(F.col("fault") == "truncated", F.upper(role)).otherwise(role)
     turns = F.sort_array(F.collect_list(F.struct("at", code.alias("code"))))
-    cut = marked.groupBy("conv", F.floor(F.col("at") / size).alias("segment")).agg(turns.alias("turns"))
+    cut = marked.groupBy("conv", F.call_function("div", F.col("at"), F.lit(size)).alias("segment")).agg(turns.alias("turns"))
     return cut.select("conv", F.col("turns.at").alias("ats"), F.array_join("turns.code", "").alias("codes"), F.count(F.lit(1)).over(Window.partitionBy("conv")).alias("parts"))
 
 
-@F.pandas_udf("array<double>")
-def _least_costs(codes: pd.Series) -> pd.Series:
-    return codes.map(least_costs)
+def _segment_costs(codes: Column) -> Column:
+    """The table of least costs of each segment."""
+    @F.pandas_udf("array<double>")
+    def compute(codes: pd.Series) -> pd.Series:
+        return codes.map(least_costs)
+    return compute(codes)
 
 
-@F.pandas_udf("array<array<double>>")
-def _costs_after(tables: pd.Series) -> pd.Series:
+def _costs_after(tables: Column) -> Column:
     """The cost vector at the end of each segment of a conversation."""
     def backwards(of_one) -> list[tuple[float, ...]]:
         costs, found = LAST, []
@@ -148,18 +150,27 @@ def _costs_after(tables: pd.Series) -> pd.Series:
             found.append(costs)
             costs = tuple(min(table[4 * q + to] + costs[to] for to in range(4)) for q in range(4))
         return found[::-1]
-    return tables.map(backwards)
 
+    @F.pandas_udf("array<array<double>>")
+    def compute(tables: pd.Series) -> pd.Series:
+        return tables.map(backwards)
+    return compute(tables)
 
-@F.pandas_udf("array<struct<edits: array<string>, state: int>>")
-def _edits_from_each_state(codes: pd.Series, end: pd.Series) -> pd.Series:
-    return pd.Series([[dict(zip(("edits", "state"), cheapest_edits(c, q, tuple(e)))) for q in range(4)] for c, e in zip(codes, end)])
 
+def _edits_from_each_state(codes: Column, end: Column) -> Column:
+    @F.pandas_udf("array<struct<edits: array<string>, state: int>>")
+    def compute(codes: pd.Series, end: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("edits", "state"), cheapest_edits(c, q, tuple(e)))) for q in range(4)] for c, e in zip(codes, end)])
+    return compute(codes, end)
 
-@F.pandas_udf("array<string>")
-def _edits_of_whole(codes: pd.Series) -> pd.Series:
-    known = lru_cache(1 << 12)(lambda c: cheapest_edits(c)[0])
-    return codes.map(known)
+
+def _edits_of_whole(codes: Column) -> Column:
+    @F.pandas_udf("array<string>")
+    def compute(codes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = lru_cache(1 << 12)(lambda c: cheapest_edits(c)[0])
+        for batch in codes:
+            yield batch.map(known)
+    return compute(codes)
 
 
 def _along(conv_rows: DataFrame, value: str) -> DataFrame:
@@ -170,7 +181,7 @@ def _along(conv_rows: DataFrame, value: str) -> DataFrame:
 
 def _edits_of_long(segments: DataFrame) -> DataFrame:
     """The edits of conversations with several segments: costs go backwards over the segments, states forward."""
-    ends = _along(segments.withColumn("table", _least_costs("codes")), "table").select("firsts", _costs_after("table").alias("ends"))
+    ends = _along(segments.withColumn("table", _segment_costs("codes")), "table").select("firsts", _costs_after("table").alias("ends"))
     ends = ends.select(F.explode(F.arrays_zip("firsts", "ends")).alias("e")).select(F.col("e.firsts").alias("first"), F.col("e.ends").alias("end"))
     walked = segments.withColumn("first", F.col("ats")[0]).join(ends, "first").withColumn("walks", _edits_from_each_state("codes", "end"))
     walked = saved(walked.select("conv", "first", "ats", "walks"), "walks")
