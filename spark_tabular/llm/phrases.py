@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than chance, mined from sorted occurrence relations.
 
 Positions are numbered through all texts, with a gap after each piece of text between punctuation
-marks. A relation holds the position and the id of every frequent phrase of one length. It is merged
+marks. A relation holds the position and the id of every frequent phrase of one length. It is merge-joined
 with itself at adjacent positions, which gives the occurrences that are one word longer; these are
-counted by group, and only those of frequent groups go on to the next length. The first relation, that
-of single words, is the text itself: its words already stand in order, so it is merged while read.
+counted by group, and only those of frequent groups go on to the next length. As both sides of the join are
+the same relation, it is shuffled and sorted once and joined in one pass. The relation of single
+words is the text itself: its words already stand in order, so it is joined while read.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from spark_tabular.llm.common import discard, read_table, saved, small_side
 SLICE = 4 << 20
 #: Different words that a task counts before it hands them on.
 MAX_COUNTED = 1 << 19
+#: Positions that are sorted and joined together.
+BLOCK = 1 << 16
 #: Ends a piece; the byte can't occur in UTF-8.
 END = b"\xff"
 MARKS = b".,;:!?\n\v\f\r"
@@ -101,6 +104,18 @@ def _adjacent_words(texts: DataFrame, seed: int) -> DataFrame:
     return texts.mapInArrow(merge, "at long, head long, tail long")
 
 
+def _adjacent_phrases(kept: DataFrame) -> DataFrame:
+    """Merge-join a relation with itself: each phrase with the one that starts a word later.
+
+    The first position of a block stands at the end of the block before as well.
+    """
+    block = F.call_function("div", F.col("at"), F.lit(BLOCK))
+    blocks = F.when(F.col("at") % BLOCK == 0, F.array(block, block - 1)).otherwise(F.array(block))
+    later = F.lead(F.struct("at", "id")).over(Window.partitionBy("block").orderBy("at"))
+    joined = kept.select(F.explode(blocks).alias("block"), "at", "id").select("at", F.col("id").alias("head"), later.alias("later"))
+    return joined.where("later.at = at + 1").select("at", "head", F.col("later.id").alias("tail"))
+
+
 def _frequent_words(texts: DataFrame, min_count: int) -> tuple[int, DataFrame, DataFrame]:
     """The seed under which all words have ids of their own, the number of words per group, and the frequent words."""
     for seed in count():
@@ -137,16 +152,17 @@ def frequent_phrases(docs: DataFrame, text: str = "text", group: str = "lang", m
     seed, totals, shorter = _frequent_words(texts, min_count)
     known = small_side(shorter.select("id"), 16)
     pairs = _adjacent_words(texts, seed).join(known.withColumnRenamed("id", "head"), "head", "left_semi").join(known.withColumnRenamed("id", "tail"), "tail", "left_semi")
-    found = []
+    found, kept = [], None
     for length in range(2, max_words + 1):
         pairs = saved(pairs.select("at", "head", "tail"), f"occurrences-{length}")
+        if kept is not None:
+            discard(kept)
         found.append(saved(_longer(pairs, shorter, min_count), f"phrases-{length}"))
         shorter = found[-1]
         if length < max_words:
             kept = saved(pairs.join(small_side(shorter.select("head", "tail", "id"), 32), ["head", "tail"]).select("at", "id"), f"frequent-{length}")
-            after = kept.select((F.col("at") - 1).alias("at"), F.col("id").alias("tail"))
             discard(pairs)
-            pairs = kept.withColumnRenamed("id", "head").hint("merge").join(after, "at")
+            pairs = _adjacent_phrases(kept)
     # A phrase that always stands in a longer one always stands in one that is a single word longer.
     marked = []
     for phrases, longer in zip(found, [*found[1:], None]):

@@ -42,6 +42,7 @@ def test_phrases_match_plain_counts(spark, monkeypatch):
     rows += [("en", None), (None, None), ("en", ""), ("en", "a b c a b c " * 2000), *[("en", "Always the same five words. Here")] * 20]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
     want = plain_collocations(rows, 15, 5, 40)
+    monkeypatch.setattr(phrases, "BLOCK", 7)
     monkeypatch.setattr(phrases, "SLICE", 300)
     monkeypatch.setattr(phrases, "MAX_COUNTED", 10)
     got = sorted(tuple(r) for r in phrases.rank_collocations(docs, min_count=15, top=40).collect())
