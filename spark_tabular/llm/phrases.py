@@ -61,17 +61,17 @@ def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterable
             yield group, (texts[i].as_py() for i, g in enumerate(groups) if g == group)
 
 
-def _ids(group: str, words: Iterable[bytes], seed: int) -> np.ndarray:
-    """A number for each word of a group; 0 for the end of a piece."""
-    start = group.encode() + END
-    return np.array([0 if w == END else xxhash.xxh64_intdigest(start + w, seed) for w in words], np.uint64).view(np.int64)
+def _hashes(group: str, words: Iterable[bytes], salt: int) -> np.ndarray:
+    """The hash of each word of a group, as ``_frequent_words`` has it; 0 for the end of a piece."""
+    start = f"{salt} {group} ".encode()
+    return np.array([0 if w == END else xxhash.xxh64_intdigest(start + w, 42) for w in words], np.uint64).view(np.int64)
 
 
-def _count_words(texts: DataFrame, seed: int) -> DataFrame:
+def _count_words(texts: DataFrame) -> DataFrame:
     def rows(group: str, counts: Counter) -> pa.RecordBatch:
         counts.pop(END, None)
-        columns = [pa.array([group] * len(counts), pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(_ids(group, counts, seed)), pa.array(list(counts.values()), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "id", "n"])
+        columns = [pa.array([group] * len(counts), pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["grp", "phrase", "n"])
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Counter] = {}
@@ -84,24 +84,24 @@ def _count_words(texts: DataFrame, seed: int) -> DataFrame:
                     counts.clear()
         for group, counts in found.items():
             yield rows(group, counts)
-    return texts.mapInArrow(count_all, "grp string, phrase string, id long, n long").groupBy("grp", "phrase", "id").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count_all, "grp string, phrase string, n long").groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _adjacent_words(texts: DataFrame, seed: int) -> DataFrame:
-    """Merge the words of each piece with the next ones: position and both ids."""
+def _adjacent_words(texts: DataFrame, salt: int) -> DataFrame:
+    """Merge-join the words of each piece with the next ones: position and both hashes."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId() << 40
         for group, some in _by_group(batches):
             last = 0
             for words in _words(some):
                 codes = {w: i for i, w in enumerate(dict.fromkeys(words))}
-                ids = _ids(group, codes, seed)[np.fromiter(map(codes.__getitem__, words), np.int32, len(words))]
-                ids = np.concatenate([[last], ids])
-                both = np.flatnonzero((ids[1:] != 0) & (ids[:-1] != 0))
-                yield pa.RecordBatch.from_arrays([pa.array(at + both), pa.array(ids[both]), pa.array(ids[both + 1])], ["at", "head", "tail"])
-                at, last = at + len(words), ids[-1]
+                hashes = _hashes(group, codes, salt)[np.fromiter(map(codes.__getitem__, words), np.int32, len(words))]
+                hashes = np.concatenate([[last], hashes])
+                both = np.flatnonzero((hashes[1:] != 0) & (hashes[:-1] != 0))
+                yield pa.RecordBatch.from_arrays([pa.array(at + both), pa.array(hashes[both]), pa.array(hashes[both + 1])], ["at", "first", "second"])
+                at, last = at + len(words), hashes[-1]
             at += 1
-    return texts.mapInArrow(merge, "at long, head long, tail long")
+    return texts.mapInArrow(merge, "at long, first long, second long")
 
 
 def _adjacent_phrases(kept: DataFrame) -> DataFrame:
@@ -117,17 +117,18 @@ def _adjacent_phrases(kept: DataFrame) -> DataFrame:
 
 
 def _frequent_words(texts: DataFrame, min_count: int) -> tuple[int, DataFrame, DataFrame]:
-    """The seed under which all words have ids of their own, the number of words per group, and the frequent words."""
-    for seed in count():
-        words = saved(_count_words(texts, seed), "words")
-        if words.groupBy("id").count().where("count > 1 or id = 0").isEmpty():
+    """The salt that gives all words different hashes, the number of words per group, and the frequent words."""
+    words = saved(_count_words(texts), "words")
+    for salt in count():
+        hashed = words.withColumn("hash", F.xxhash64(F.concat_ws(" ", F.lit(salt), "grp", "phrase")))
+        if hashed.groupBy("hash").count().where("count > 1 or hash = 0").isEmpty():
             break
-        discard(words)
     none = F.array().cast("array<long>")
-    frequent = saved(words.where(F.col("n") >= min_count).withColumns({"heads": none, "tails": none}), "phrases-1")
-    totals = saved(words.groupBy("grp").agg(F.sum("n").alias("total")), "totals")
+    frequent = hashed.where(F.col("n") >= min_count).withColumns({"id": F.monotonically_increasing_id(), "heads": none, "tails": none})
+    totals = words.groupBy("grp").agg(F.sum("n").alias("total"))
+    frequent, totals = saved(frequent, "phrases-1"), saved(totals, "totals")
     discard(words)
-    return seed, totals, frequent
+    return salt, totals, frequent
 
 
 def _longer(pairs: DataFrame, shorter: DataFrame, min_count: int) -> DataFrame:
@@ -149,9 +150,10 @@ def frequent_phrases(docs: DataFrame, text: str = "text", group: str = "lang", m
     are empty, rows without a group form the group ``und``, and repeated rows count again.
     """
     texts = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")), F.coalesce(F.col(text), F.lit("")))
-    seed, totals, shorter = _frequent_words(texts, min_count)
-    known = small_side(shorter.select("id"), 16)
-    pairs = _adjacent_words(texts, seed).join(known.withColumnRenamed("id", "head"), "head", "left_semi").join(known.withColumnRenamed("id", "tail"), "tail", "left_semi")
+    salt, totals, shorter = _frequent_words(texts, min_count)
+    pairs = _adjacent_words(texts, salt)
+    for word, part in (("first", "head"), ("second", "tail")):
+        pairs = pairs.join(small_side(shorter.select(F.col("hash").alias(word), F.col("id").alias(part)), 24), word)
     found, kept = [], None
     for length in range(2, max_words + 1):
         pairs = saved(pairs.select("at", "head", "tail"), f"occurrences-{length}")
