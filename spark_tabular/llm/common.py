@@ -30,11 +30,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back: later steps reuse the rows, and a
     lost executor costs a reread instead of a recomputation."""
     path = run_dir(df.sparkSession, "llm", label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     _written[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

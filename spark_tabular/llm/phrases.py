@@ -156,13 +156,13 @@ def frequent_phrases(docs: DataFrame, text: str = "text", group: str = "lang", m
         pairs = pairs.join(small_side(shorter.select(F.col("hash").alias(word), F.col("id").alias(part)), 24), word)
     found, kept = [], None
     for length in range(2, max_words + 1):
-        pairs = saved(pairs.select("at", "head", "tail"), f"occurrences-{length}")
+        pairs = saved(pairs.select("at", "head", "tail"), f"occurrences-{length}", compression="zstd")
         if kept is not None:
             discard(kept)
         found.append(saved(_longer(pairs, shorter, min_count), f"phrases-{length}"))
         shorter = found[-1]
         if length < max_words:
-            kept = saved(pairs.join(small_side(shorter.select("head", "tail", "id"), 32), ["head", "tail"]).select("at", "id"), f"frequent-{length}")
+            kept = saved(pairs.join(small_side(shorter.select("head", "tail", "id"), 32), ["head", "tail"]).select("at", "id"), f"frequent-{length}", compression="zstd")
             discard(pairs)
             pairs = _adjacent_phrases(kept)
     # A phrase that always stands in a longer one always stands in one that is a single word longer.
