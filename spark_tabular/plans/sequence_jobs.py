@@ -88,3 +88,21 @@ def run_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["ALPHABET"]
+
+
+def run_site_pair_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often training lines with two given letters at two sites are active.
+
+    ``lift`` compares their share with that of all lines; it is missing if no line is active.
+    """
+    lines = split_valid_lines(read_table(spark, data_dir, "site_sequences"))[0].where("cohort = 'train'")
+    # Few sequences exist, so the lines collapse before they are paired.
+    known = lines.groupBy("sequence").agg(F.count(F.lit(1)).alias("n"), F.sum("active").alias("k"))
+    pairs = [F.struct(F.lit(i).alias("site_1"), F.substring("sequence", i, 1).alias("letter_1"),
+                      F.lit(j).alias("site_2"), F.substring("sequence", j, 1).alias("letter_2")) for i in range(1, 5) for j in range(i + 1, 5)]
+    counted = known.select(F.inline(F.array(*pairs)), "n", "k").groupBy("site_1", "letter_1", "site_2", "letter_2").agg(
+        F.sum("n").alias("n_lines"), F.sum("k").cast("long").alias("n_active"))
+    share = F.col("n_active") / F.col("n_lines")
+    everywhere = known.agg(F.try_divide(F.sum("k"), F.sum("n")).alias("usual"))
+    return counted.crossJoin(F.broadcast(everywhere)).select(
+        *counted.columns, share.alias("active_share"), F.try_divide(share, F.col("usual")).alias("lift"))

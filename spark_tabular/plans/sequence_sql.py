@@ -37,3 +37,12 @@ f AS (SELECT i, cut, count(*) FILTER (WHERE s >= cut AND y = 1) AS tp, count(*)
 g AS (SELECT i, cut, CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM f)
 SELECT i, cut, f1, row_number() OVER (ORDER BY f1 DESC, i) = 1 AS best FROM g
 """
+
+SITE_PAIR_ACTIVITY_SQL = f"""
+WITH v AS (SELECT * FROM ({INGEST_SITE_SEQUENCES_SQL}) WHERE cohort = 'train'),
+s AS (SELECT unnest([1, 2, 3, 4]) AS site)
+SELECT a.site AS site_1, substr(sequence, a.site, 1) AS letter_1, b.site AS site_2, substr(sequence, b.site, 1) AS letter_2,
+       count(*) AS n_lines, sum(active)::BIGINT AS n_active, avg(active) AS active_share,
+       avg(active) / nullif((SELECT avg(active) FROM v), 0) AS lift
+FROM v, s a, s b WHERE a.site < b.site GROUP BY ALL
+"""

@@ -8,20 +8,20 @@ def _d(u: str, v: str) -> str:
             f"list_sum(list_transform(list_zip({u}, {v}), lambda p: (p[1]::DOUBLE - p[2]::DOUBLE) ** 2)) END")
 
 
-_JOINED = f"""{_V0},
+ITEM_DISTANCES = f"""{_V0},
 j AS (SELECT t.triplet_id, t.cohort, va.vector AS va, vb.vector AS vb, vc.vector AS vc
       FROM item_triplets t LEFT JOIN v0 va ON t.a = va.item_id LEFT JOIN v0 vb ON t.b = vb.item_id
       LEFT JOIN v0 vc ON t.c = vc.item_id),
 d AS (SELECT triplet_id, cohort, {_d('va', 'vb')} AS d_ab, {_d('va', 'vc')} AS d_ac, {_d('vb', 'vc')} AS d_bc FROM j)"""
 
-GATHER_TRIPLETS_SQL = f"WITH {_JOINED} SELECT triplet_id, cohort, va, vb, vc FROM j"
+GATHER_TRIPLETS_SQL = f"WITH {ITEM_DISTANCES} SELECT triplet_id, cohort, va, vb, vc FROM j"
 
-TRIPLET_DISTANCES_SQL = f"WITH {_JOINED} SELECT triplet_id, d_ab, d_ac, d_bc FROM d"
+TRIPLET_DISTANCES_SQL = f"WITH {ITEM_DISTANCES} SELECT triplet_id, d_ab, d_ac, d_bc FROM d"
 
-PREDICT_BY_DISTANCE_SQL = f"""WITH {_JOINED}
+PREDICT_BY_DISTANCE_SQL = f"""WITH {ITEM_DISTANCES}
 SELECT triplet_id, CASE WHEN d_ab IS NULL OR d_ac IS NULL THEN NULL WHEN d_ab < d_ac THEN 1 ELSE 0 END::INTEGER AS pred FROM d"""
 
-TRIPLET_LOSSES_SQL = f"""WITH {_JOINED}
+TRIPLET_LOSSES_SQL = f"""WITH {ITEM_DISTANCES}
 SELECT count(*)::BIGINT AS n, avg(greatest(d_ab - d_ac + 0.5, 0)) AS loss,
        avg(greatest(d_ab - (d_ac + d_bc) / 2 + 1, 0)) AS sym_loss, avg(CASE WHEN d_ab < d_ac THEN 1.0 ELSE 0.0 END) AS acc
 FROM d WHERE cohort = 'train' AND d_ab IS NOT NULL AND d_ac IS NOT NULL AND d_bc IS NOT NULL"""
