@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_tabular.operators.networks import training_rows
+from spark_tabular.operators.networks import mean_of_parts, training_rows
 
 
 def _stack(col: pd.Series) -> np.ndarray:
@@ -33,10 +34,11 @@ def triplet_loss_grad(w: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray
 
 
 def train_projection(triplets: DataFrame, dim: int, margin: float = 0.5, rounds: int = 8, epochs: int = 1,
-                     batch: int = 256, lr: float = 1e-3, partitions: int = 8, seed: int = 0,
+                     batch: int = 256, lr: float = 1e-3, seed: int = 0,
                      validation: DataFrame | None = None) -> tuple[np.ndarray, list[tuple]]:
     """Learn W from rows (triplet_id, va, vb, vc); returns W and per-round (round, split, metric, value)."""
-    rows = training_rows(triplets.select("triplet_id", "va", "vb", "vc"), "triplet_id", seed, partitions).persist()
+    rows = training_rows(triplets.select("triplet_id", "va", "vb", "vc"), "triplet_id", seed).persist()
+    tasks = rows.rdd.getNumPartitions()
     w = np.eye(dim)
     history: list[tuple] = []
     for r in range(rounds):
@@ -60,13 +62,11 @@ def train_projection(triplets: DataFrame, dim: int, margin: float = 0.5, rounds:
                     v = 0.999 * v + 0.001 * g * g
                     wl -= lr * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
             loss, acc, _ = triplet_loss_grad(wl, a, p, q, margin)
-            yield pd.DataFrame({"n": [float(len(a))], "loss": [loss], "acc": [acc], "vec": [wl.ravel()]})
+            yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "n": [float(len(a))], "vec": [np.append(wl, [loss, acc])]})
 
-        parts = rows.mapInPandas(step, "n double, loss double, acc double, vec array<double>").collect()
-        total = sum(p.n for p in parts)
-        w = sum(np.array(p.vec) * p.n for p in parts).reshape(dim, dim) / total
-        history.append((r, "train", "loss", float(sum(p.loss * p.n for p in parts) / total)))
-        history.append((r, "train", "accuracy", float(sum(p.acc * p.n for p in parts) / total)))
+        mean = mean_of_parts(rows.mapInPandas(step, "part int, n double, vec array<double>"), tasks)
+        w = mean[:-2].reshape(dim, dim)
+        history += [(r, "train", "loss", float(mean[-2])), (r, "train", "accuracy", float(mean[-1]))]
         if validation is not None:
             loss, acc = evaluate(validation, w, margin)
             history += [(r, "validation", "loss", loss), (r, "validation", "accuracy", acc)]

@@ -93,8 +93,8 @@ def mlp_regressor(train: DataFrame, test: DataFrame, features: list[str], labels
     """One network per label: 100 ReLU units, squared loss, L2 penalty 100, Adam at 0.01.
 
     The target is centred and scaled by its training mean and deviation during training; the
-    penalty is divided by the target's variance so that it keeps its weight relative to the
-    squared loss of the unscaled target."""
+    penalty is divided by that deviation: a network with ReLU units fits a target twice as large with
+    weights whose squares add up to twice as much, while its squared loss grows fourfold."""
     arr = F.array(*[F.col(c).cast("double") for c in features])
     out = test.select("pid", arr.alias("x"))
     for t in labels:
@@ -102,10 +102,10 @@ def mlp_regressor(train: DataFrame, test: DataFrame, features: list[str], labels
         st = rows.agg(F.avg("y").alias("m"), F.stddev_samp("y").alias("s")).first()
         mean, sd = st.m or 0.0, (st.s or 1.0) or 1.0
         scaled = rows.withColumn("y", (F.col("y") - mean) / sd)
-        spec = nn.NetSpec(sizes=[len(features), 100, 1], output="linear", l2=100.0 / (sd * sd), lr=0.01, epochs=2,
+        spec = nn.NetSpec(sizes=[len(features), 100, 1], output="linear", l2=100.0 / sd, lr=0.01, epochs=2,
                           rounds=rounds, seed=seed)
         params = nn.train(scaled, "x", "y", spec, key="pid")
-        pred = nn.predict_column(out.select("pid", "x"), "x", params, "linear", "pid", t).select(
+        pred = nn.predict_column(out.select("pid", "x"), "x", params, spec, "pid", t).select(
             "pid", (F.col(t) * sd + mean).alias(t))
         out = out.join(pred, "pid", "left")
     return out.drop("x")

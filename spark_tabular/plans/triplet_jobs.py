@@ -252,7 +252,7 @@ def run_triplet_classifier(spark: SparkSession, data_dir: str, seed: int = 23, f
     spec = nn.NetSpec(sizes=[3 * DIM, 128, 1], output="sigmoid", lr=0.003, epochs=3, rounds=rounds, seed=seed)
     params = nn.train(feats.where(F.col("part") == "train"), "x", "label", spec, key="triplet_id",
                       evaluate={"validation": feats.where(F.col("part") == "validation")})
-    scored = nn.predict_column(feats.where(F.col("part") != "train"), "x", params, "sigmoid", "triplet_id").join(
+    scored = nn.predict_column(feats.where(F.col("part") != "train"), "x", params, spec, "triplet_id").join(
         feats.select("triplet_id", "part", F.col("label").cast("double").alias("y")), "triplet_id")
     cuts = [i / 100 for i in range(100)]
     sweep = threshold_sweep(scored.where(F.col("part") == "validation"), "y", "score", cuts, metric="accuracy")
@@ -262,7 +262,7 @@ def run_triplet_classifier(spark: SparkSession, data_dir: str, seed: int = 23, f
     # The test part in its original orientation: every triplet should be predicted 1.
     original = trip.attach_vectors(train.join(parts.where(F.col("part") == "test"), "triplet_id"), z, MEMBERS)
     unflipped = nn.predict_column(original.select("triplet_id", F.concat("va", "vb", "vc").alias("x")), "x", params,
-                                  "sigmoid", "triplet_id").agg(
+                                  spec, "triplet_id").agg(
         F.avg((F.col("score") >= best.cut).cast("double")).alias("a")).first().a
     report = {"cut": best.cut, "validation_accuracy": best.accuracy, "test_accuracy": test_acc,
               "unflipped_test_accuracy": unflipped}
@@ -272,7 +272,7 @@ def run_triplet_classifier(spark: SparkSession, data_dir: str, seed: int = 23, f
     test = trip.attach_vectors(load_triplets(spark, data_dir, "test").select("triplet_id", "a", "b", "c"), z, MEMBERS)
     ok = test.where(F.col("va").isNotNull() & F.col("vb").isNotNull() & F.col("vc").isNotNull())
     preds = nn.predict_column(ok.select("triplet_id", F.concat("va", "vb", "vc").alias("x")), "x", params,
-                              "sigmoid", "triplet_id")
+                              spec, "triplet_id")
     out = test.select("triplet_id").join(preds, "triplet_id", "left").select(
         "triplet_id", (F.col("score") >= best.cut).cast("int").alias("pred"))
     write_lines(out, "pred", ["triplet_id"], target + "/predictions")
