@@ -130,3 +130,11 @@ SELECT time_bucket(INTERVAL 1 HOUR, charted_at) AS window_start, count(*)::BIGIN
        count(DISTINCT pid)::BIGINT AS n_stays, count(*) FILTER (WHERE Heartrate IS NOT NULL AND NOT isnan(Heartrate))::BIGINT AS n_heartrate
 FROM patient_steps GROUP BY 1
 """
+
+# Adds to the summary how many rows were filed more than 48 hours after the stay's filing before.
+ENTITY_SUMMARY_LATE_SQL = f"""
+WITH t AS (SELECT pid, charted_at, count(*) AS n FROM patient_steps WHERE Time IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, charted_at - lag(charted_at) OVER (PARTITION BY pid ORDER BY charted_at) > INTERVAL 48 HOUR AS late FROM t),
+l AS (SELECT pid, coalesce(sum(n) FILTER (WHERE late), 0)::BIGINT AS late_rows FROM g GROUP BY pid)
+SELECT s.*, late_rows FROM ({ENTITY_SUMMARY_SQL}) s JOIN l USING (pid)
+"""

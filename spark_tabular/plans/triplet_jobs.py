@@ -227,6 +227,25 @@ def run_ingest_item_vectors(spark: SparkSession, data_dir: str, out_dir: str | N
     return materialize(clean, f"{base}/clean")
 
 
+def labelled_triplets(spark: SparkSession, data_dir: str, seed: int = 23, flip_seed: int = 21) -> tuple[DataFrame, DataFrame]:
+    """Training triplets for a classifier, and the standardized vectors of all items.
+
+    Triplets with all vectors are split 80/10/10 (``part``), and half of them are swapped, with label 0. ``x``
+    holds the vectors of A, B and C one after the other.
+    """
+    from spark_tabular.operators.splits import three_way_split
+
+    v = load_vectors(spark, data_dir)
+    z = v.select("item_id", vec.standardize_expr("vector", *vec.position_stats(v)).alias("vector"))
+    train = trip.attach_vectors(load_triplets(spark, data_dir, "train").select("triplet_id", "a", "b", "c"), z, MEMBERS)
+    train = train.where("va is not null and vb is not null and vc is not null").select("triplet_id", "a", "b", "c")
+    parts = three_way_split(train, "triplet_id", seed).select("triplet_id", "part")
+    labelled = trip.attach_vectors(trip.flip(train, flip_seed).join(parts, "triplet_id"), z, MEMBERS)
+    labelled = labelled.select("triplet_id", "part", "label", F.concat("va", "vb", "vc").alias("x"))
+    # Saved once, since every training round reads the rows.
+    return spark.read.parquet(save_attempt(labelled, run_dir(spark, "labelled_triplets"))), z
+
+
 def run_triplet_classifier(spark: SparkSession, data_dir: str, seed: int = 23, flip_seed: int = 21,
                            rounds: int = 20, out_dir: str | None = None) -> DataFrame:
     """A network on standardized [A, B, C] vectors predicting whether A is closer to B.
@@ -237,18 +256,9 @@ def run_triplet_classifier(spark: SparkSession, data_dir: str, seed: int = 23, f
     """
     from spark_tabular.operators import networks as nn
     from spark_tabular.operators.metrics import threshold_sweep
-    from spark_tabular.operators.splits import three_way_split
 
-    v = load_vectors(spark, data_dir)
-    mean, std = vec.position_stats(v)
-    z = v.select("item_id", vec.standardize_expr("vector", mean, std).alias("vector"))
-    train = load_triplets(spark, data_dir, "train").select("triplet_id", "a", "b", "c")
-    train = trip.attach_vectors(train, z, MEMBERS).where(
-        F.col("va").isNotNull() & F.col("vb").isNotNull() & F.col("vc").isNotNull()).select("triplet_id", "a", "b", "c")
-    parts = three_way_split(train, "triplet_id", seed).select("triplet_id", "part")
-    labelled = trip.flip(train, flip_seed).join(parts, "triplet_id")
-    feats = trip.attach_vectors(labelled, z, MEMBERS).select(
-        "triplet_id", "part", "label", F.concat("va", "vb", "vc").alias("x")).persist()
+    feats, z = labelled_triplets(spark, data_dir, seed, flip_seed)
+    feats = feats.persist()
     spec = nn.NetSpec(sizes=[3 * DIM, 128, 1], output="sigmoid", lr=0.003, epochs=3, rounds=rounds, seed=seed)
     params = nn.train(feats.where(F.col("part") == "train"), "x", "label", spec, key="triplet_id",
                       evaluate={"validation": feats.where(F.col("part") == "validation")})
@@ -260,7 +270,8 @@ def run_triplet_classifier(spark: SparkSession, data_dir: str, seed: int = 23, f
     test_acc = scored.where(F.col("part") == "test").agg(
         F.avg(((F.col("score") >= best.cut).cast("double") == F.col("y")).cast("double")).alias("a")).first().a
     # The test part in its original orientation: every triplet should be predicted 1.
-    original = trip.attach_vectors(train.join(parts.where(F.col("part") == "test"), "triplet_id"), z, MEMBERS)
+    tested = load_triplets(spark, data_dir, "train").join(feats.where(F.col("part") == "test").select("triplet_id"), "triplet_id")
+    original = trip.attach_vectors(tested.select("triplet_id", "a", "b", "c"), z, MEMBERS)
     unflipped = nn.predict_column(original.select("triplet_id", F.concat("va", "vb", "vc").alias("x")), "x", params,
                                   spec, "triplet_id").agg(
         F.avg((F.col("score") >= best.cut).cast("double")).alias("a")).first().a
