@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 GROUP = "_group"
 
 
-def _sum_arrays(parts: DataFrame, size: int) -> dict:
-    """Element-wise sums of the ``vec`` arrays per ``_group`` (a tree aggregate in the JVM);
-    returns groups x ``size`` numbers."""
+def _sum_arrays(parts: DataFrame) -> dict:
+    """Element-wise sums of the ``vec`` arrays per ``_group`` (a tree aggregate in the JVM)."""
     summed = parts.groupBy(GROUP).agg(Summarizer.sum(array_to_vector(F.col("vec"))).alias("s")).collect()
     return {r[GROUP]: r["s"].toArray() for r in summed}
 
@@ -46,6 +45,12 @@ class Moments:
     def __sub__(self, other: "Moments") -> "Moments":
         return Moments(self.zz - other.zz, self.shift)
 
+    def subset(self, features: Sequence[int]) -> "Moments":
+        """The moments with only those features, by position."""
+        kept = [*features, len(self.shift) - 1]
+        rows = [0, *(i + 1 for i in kept)]
+        return Moments(self.zz[np.ix_(rows, rows)], self.shift[kept])
+
     def centered(self) -> tuple[np.ndarray, np.ndarray, float, np.ndarray, float]:
         """(Sxx, Sxy, Syy, mean of x, mean of y) about the group's own means."""
         n = self.n
@@ -110,7 +115,7 @@ def linear_moments(df: DataFrame, features: Sequence[str], label: str, group: st
 
     gtype = rows.schema[GROUP].dataType.simpleString()
     parts = rows.mapInPandas(partial, f"{GROUP} {gtype}, vec array<double>")
-    return {g: Moments(v.reshape(k, k), shift) for g, v in _sum_arrays(parts, k * k).items()}
+    return {g: Moments(v.reshape(k, k), shift) for g, v in _sum_arrays(parts).items()}
 
 
 def solve_ridge(m: Moments, alpha: float = 0.0) -> tuple[float, np.ndarray]:
@@ -235,22 +240,22 @@ def balanced_weights(df: DataFrame, targets: Sequence[str]) -> dict[str, dict[fl
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[str], class_weight: str = "balanced",
-                 c: float = 1.0, max_iter: int = 50, tol: float = 1e-10) -> dict[str, tuple[float, np.ndarray]]:
+                 c: float = 1.0, max_iter: int = 50, tol: float = 1e-10,
+                 subsets: Mapping[str, Sequence[str]] | None = None) -> dict[str, tuple[float, np.ndarray]]:
     """Per binary target: argmin sum_i w_i logloss(y_i, b + x_i.beta) + |beta|^2 / (2C).
 
     Row weights are n/(2 n_c) when balanced. Rows missing the target or any feature are
-    skipped for that target; a target with one class only is left out of the result. Each
+    skipped for that target; a target with one class only is left out of the result. ``subsets`` names
+    the features of targets that don't use all. Each
     Newton step is one pass over ``df`` for all targets; ``df`` should be cached.
     """
-    d = len(features)
+    used = {t: [list(features).index(f) for f in (subsets or {}).get(t, features)] for t in targets}
     rows = df.select(*[F.col(f).cast("double").alias(f) for f in features],
                      *[F.col(t).cast("double").alias(t) for t in targets])
     cw = balanced_weights(rows, targets) if class_weight == "balanced" else {t: {0.0: 1.0, 1.0: 1.0} for t in targets}
     live = [t for t in targets if cw[t][0.0] > 0 and cw[t][1.0] > 0]
-    beta = {t: np.zeros(d + 1) for t in live}
-    penalty = np.eye(d + 1) / c
-    penalty[0, 0] = 0.0
-    size = (d + 1) + (d + 1) ** 2 + 1
+    beta = {t: np.zeros(len(used[t]) + 1) for t in live}
+    penalties = {t: np.diag([0.0] + [1.0 / c] * len(used[t])) for t in live}
     done: set = set()
     last_obj: dict = {}
     for _ in range(max_iter):
@@ -264,13 +269,13 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[str],
             acc: dict = {}
             for b in batches:
                 x = b[list(features)].to_numpy(dtype=float)
-                ok_x = ~np.isnan(x).any(axis=1)
+                gaps = np.isnan(x)
                 for t in active:
                     y = b[t].to_numpy(dtype=float)
-                    ok = ok_x & ~np.isnan(y)
+                    ok = ~(gaps[:, used[t]].any(axis=1) | np.isnan(y))
                     if not ok.any():
                         continue
-                    z = np.hstack([np.ones((ok.sum(), 1)), x[ok]])
+                    z = np.hstack([np.ones((ok.sum(), 1)), x[ok][:, used[t]]])
                     yy = y[ok]
                     w = np.where(yy == 1.0, weights[t][1.0], weights[t][0.0])
                     eta = z @ current[t]
@@ -283,9 +288,9 @@ def fit_logistic(df: DataFrame, features: Sequence[str], targets: Sequence[str],
                     acc[t] = vec if prev is None else prev + vec
             yield pd.DataFrame({GROUP: list(acc), "vec": list(acc.values())})
 
-        sums = _sum_arrays(rows.mapInPandas(partial, f"{GROUP} string, vec array<double>"), size)
+        sums = _sum_arrays(rows.mapInPandas(partial, f"{GROUP} string, vec array<double>"))
         for t in active:
-            v = sums.get(t)
+            v, d, penalty = sums.get(t), len(used[t]), penalties[t]
             if v is None:
                 done.add(t)
                 continue

@@ -83,15 +83,16 @@ def _small_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
-def summary_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_features_wide(spark: SparkSession, data_dir: str, slopes: bool = False, stats_dir: str | None = None) -> DataFrame:
     """The flagship features with one row per stay, as models take them: pid, cohort, Age and
     ``<measure>_<statistic>``."""
-    rows = summary_feature_rows(spark, data_dir)
-    stats = F.struct(*[F.col(f"value_{s}").alias(s) for s in SUMMARY_STATS])
+    rows = summary_feature_rows(spark, data_dir, slopes, stats_dir)
+    names = SUMMARY_STATS + (["slope"] if slopes else [])
+    stats = F.struct(*[F.col(f"value_{s}").alias(s) for s in names])
     # A stay has one row per measure, so the list is short.
     stays = rows.groupBy("pid").agg(F.max("cohort").alias("cohort"), F.max("Age").alias("Age"),
                                     F.map_from_entries(F.collect_list(F.struct("measure", stats))).alias("of"))
-    return stays.select("pid", "cohort", "Age", *[F.col("of")[m][s].alias(f"{m}_{s}") for s in SUMMARY_STATS for m in MEASURES])
+    return stays.select("pid", "cohort", "Age", *[F.col("of")[m][s].alias(f"{m}_{s}") for s in names for m in MEASURES])
 
 
 def _summary_features(spark: SparkSession, data_dir: str, job: str, slopes: bool) -> DataFrame:

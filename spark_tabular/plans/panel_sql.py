@@ -85,7 +85,20 @@ def _summary_features_sql(stats: list[str]) -> str:
             for f in features))
 
 
+def _feature_drift_sql() -> str:
+    """Takes the scaled features of the query above before they are filled."""
+    scaled = _summary_features_sql(["n", "avg", "min", "max", "diff"]).split(",\nfills AS")[0]
+    features = ["Age"] + [f"{m}_{s}" for s in ("avg", "min", "max", "diff") for m in MEASURES]
+    return scaled + """,
+long AS (""" + " UNION ALL ".join(f"SELECT pid, '{f}' AS feature, {_q(f)} AS x FROM scaled WHERE cohort = 'test'" for f in features) + """),
+months AS (SELECT pid, strftime(min(charted_at), '%Y-%m') AS month FROM patient_steps WHERE "Time" IS NOT NULL GROUP BY pid)
+SELECT month, feature, count(*) AS n_stays, avg((x IS NULL)::INT) AS missing_share, avg(x) AS mean_shift, stddev_samp(x) AS spread,
+       avg((abs(x) > 3)::INT) AS outside_share
+FROM long JOIN months USING (pid) GROUP BY month, feature"""
+
+
 PANEL_SUMMARY_FEATURES_SQL = _summary_features_sql(["n", "avg", "min", "max", "diff"])
+FEATURE_DRIFT_SQL = _feature_drift_sql()
 PANEL_SUMMARY_SLOPES_SQL = _summary_features_sql(["n", "avg", "min", "max", "diff", "slope"])
 
 DISTINCT_ENTITIES_SQL = """

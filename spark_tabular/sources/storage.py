@@ -8,6 +8,7 @@ saved table instead of writing it twice.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 import uuid
@@ -76,11 +77,32 @@ def save_json_rows(spark: SparkSession, rows: list[dict], path: str) -> str:
 
 def write_single_csv(df: DataFrame, path: str, order: list[str], compression: str | None = None,
                      header: bool = True) -> str:
-    """Write ``df`` sorted by ``order`` as one CSV file in a new attempt folder."""
-    options = {"header": str(header).lower(), "emptyValue": "", "nullValue": ""}
-    if compression:
-        options["compression"] = compression
-    return save_attempt(df.orderBy(*order).coalesce(1), path, "csv", **options)
+    """Write ``df`` sorted by ``order`` as one CSV file in a new attempt folder, plain or with ``gzip``.
+
+    Many tasks sort and write the parts of the file. These are then joined by copying their bytes, a buffer at a
+    time; files that were compressed apart are one valid file when they follow each other.
+    """
+    if compression not in (None, "gzip"):
+        raise ValueError("one file can be joined from plain or gzip parts only")
+    spark = df.sparkSession
+    parts = save_attempt(df.orderBy(*order), f"{path.rstrip('/')}/parts", "csv", emptyValue="", nullValue="", compression=compression or "none")
+    target = f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+    suffix = ".csv.gz" if compression else ".csv"
+    fs, folder = _fs(spark, parts)
+    jvm = spark.sparkContext._jvm.org.apache.hadoop
+    out = fs.create(jvm.fs.Path(f"{target}/part-00000{suffix}"))
+    if header:
+        line = (",".join(df.columns) + "\n").encode()
+        out.write(bytearray(gzip.compress(line) if compression else line))
+    for name in sorted(str(f.getPath().getName()) for f in fs.listStatus(folder)):
+        if name.startswith("part-"):
+            part = fs.open(jvm.fs.Path(f"{parts}/{name}"))
+            jvm.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+            part.close()
+    out.close()
+    fs.create(jvm.fs.Path(f"{target}/_SUCCESS")).close()
+    fs.delete(folder, True)
+    return target
 
 
 def write_lines(df: DataFrame, value: str, order: list[str], path: str) -> str:
