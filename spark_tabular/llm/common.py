@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-import types
-from collections.abc import Callable
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,11 +55,3 @@ def small_side(df: DataFrame, row_bytes: int, max_bytes: int = BROADCAST_BYTES)
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def per_worker(key: str, build: Callable[[], Any]) -> Any:
-    """An object that a Python worker builds once and keeps for all its tasks."""
-    kept = sys.modules.setdefault("_llm_worker_objects", types.ModuleType("_llm_worker_objects")).__dict__
-    if key not in kept:
-        kept[key] = build()
-    return kept[key]

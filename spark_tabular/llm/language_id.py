@@ -23,7 +23,6 @@ from spark_tabular.llm.common import free_name, read_table
 BUCKETS = 1 << 16
 #: Characters hashed at once, so that a very long text needs little memory.
 SLICE = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -52,7 +51,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if text is None or not self.languages or not LETTER.search(text):
+        if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total, grams = np.zeros(len(self.languages)), 0
         for buckets in gram_buckets(text):

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tabular.llm.common import per_worker, read_table
+from spark_tabular.llm.common import read_table
 
 SPACE_MARK = "▁"
 #: Characters of encoded words that a worker remembers; it starts anew beyond.
@@ -243,10 +243,6 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _encoder(model) -> PieceEncoder:
-    return per_worker("piece encoder " + hashlib.sha256(model.value).hexdigest(), lambda: PieceEncoder(model.value))
-
-
 def _shared(model: str | None):
     with open(model or default_model(), "rb") as file:
         return SparkSession.active().sparkContext.broadcast(file.read())
@@ -258,8 +254,9 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = PieceEncoder(shared.value)
         for batch in texts:
-            yield pd.Series(list(_encoder(shared).encode([t or "" for t in batch])), dtype=object)
+            yield pd.Series(list(encoder.encode([t or "" for t in batch])), dtype=object)
     return encode(text)
 
 
@@ -269,8 +266,9 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
 
     @F.pandas_udf("string")
     def decode(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = PieceEncoder(shared.value)
         for batch in rows:
-            yield batch.map(lambda x: None if x is None else _encoder(shared).decode([int(i) for i in x]))
+            yield batch.map(lambda x: None if x is None else encoder.decode([int(i) for i in x]))
     return decode(ids)
 
 
@@ -286,10 +284,12 @@ def piece_round_trip(text: Column, model: str | None = None, keep_ids: bool = Fa
         return len(ids), hashlib.sha256(",".join(map(encoder.decimal.__getitem__, ids)).encode()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
 
     @F.pandas_udf(("ids array<int>, " if keep_ids else "") + "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def compute(texts: pd.Series) -> pd.DataFrame:
-        encoder = _encoder(shared)
-        found = [(*((np.array(ids, np.int32),) if keep_ids else ()), *digests(encoder, ids)) for ids in encoder.encode([t or "" for t in texts])]
-        return pd.DataFrame(found, columns=[*(["ids"] if keep_ids else []), "n_tokens", "ids_sha256", "decoded_sha256"])
+    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Made for each task, so that idle workers don't keep the words it remembers.
+        encoder = PieceEncoder(shared.value)
+        for texts in batches:
+            found = [(*((np.array(ids, np.int32),) if keep_ids else ()), *digests(encoder, ids)) for ids in encoder.encode([t or "" for t in texts])]
+            yield pd.DataFrame(found, columns=[*(["ids"] if keep_ids else []), "n_tokens", "ids_sha256", "decoded_sha256"])
     return compute(text)
 
 

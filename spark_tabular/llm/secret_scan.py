@@ -9,7 +9,9 @@ the words before the token. It learns from labelled findings, and from other val
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
+from random import Random
 
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassifier
@@ -106,7 +108,7 @@ def _feature(name: str) -> Column:
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
-    """The findings whose writing settles the matter, with ``secret`` 1 or 0.
+    """The findings with ``secret`` 1 or 0 where their writing settles the matter, else null.
 
     Issuers' key formats are secrets. So are values assigned to a password or the like, unless they are
     placeholders or consist of dictionary words. Other plain numbers, dates, UUIDs and hyphenated words are not.
@@ -115,7 +117,33 @@ def label_by_format(found: DataFrame) -> DataFrame:
     plain = ~F.col("token").rlike("[0-9]") & (letters > 0) & (F.round(_feature("coverage") * F.length("token")) >= letters)
     secret = (F.when(F.col("token").rlike(SECRET_FORMAT), 1).when(F.col("token").rlike(PLACEHOLDER), 0)
               .when((_feature("named") > 0) & (_feature("assigned") > 0), F.when(plain, 0).otherwise(1)).when(F.col("token").rlike(HARMLESS_FORMAT), 0))
-    return found.withColumn("secret", secret).where("secret is not null")
+    return found.withColumn("secret", secret)
+
+
+def made_up_findings(spark: SparkSession, words: list[str], size: int = 400) -> DataFrame:
+    """``features`` and ``secret`` of random keys, passwords, numbers and identifiers in typical places.
+
+    They teach the forest both kinds, also where a corpus holds findings of one kind only.
+    """
+    random, known = Random(17), frozenset(words)
+    letters, hexadecimal = string.ascii_letters + string.digits, "0123456789abcdef"
+    draw = lambda alphabet, n: "".join(random.choices(alphabet, k=n))
+    keys = [lambda: "AKIA" + draw(string.ascii_uppercase + string.digits, 16), lambda: "ghp_" + draw(letters, 36), lambda: "AIza" + draw(letters, 35),
+            lambda: draw(letters + "+/", random.randrange(20, 60)), lambda: draw(hexadecimal, 32), lambda: draw(letters + "!#$%", random.randrange(8, 16))]
+    plain = [lambda: draw(string.digits, random.randrange(16, 24)), lambda: "-".join(draw(hexadecimal, n) for n in (8, 4, 4, 4, 12)), lambda: draw(hexadecimal, random.choice([32, 40, 64])),
+             lambda: f"{draw(string.ascii_uppercase, 3)}-{draw(string.digits, 4)}-{draw(string.digits, 8)}"]
+    rows = []
+    for i in range(size):
+        for named, place in ((True, "password = "), (True, 'api_key: "'), (True, "secret_token="), (False, "")):
+            # Without a name beside it, only a known format makes a secret.
+            token = keys[i % (6 if named else 3)]()
+            rows.append((token_features(place + token, len(place), len(place) + len(token), "src/app", known, named), 1))
+        for place in ("invoice ", "commit ", "order id: ", "the number "):
+            token = plain[i % 4]()
+            rows.append((token_features(place + token, len(place), len(place) + len(token), "www", known), 0))
+        token = PLACEHOLDERS[i % len(PLACEHOLDERS)]
+        rows.append((token_features("password: " + token, 10, 10 + len(token), "src/app", known, True), 0))
+    return spark.createDataFrame(rows, "features array<double>, secret int")
 
 
 def with_other_values(labelled: DataFrame, words: list[str]) -> DataFrame:
@@ -130,7 +158,7 @@ def with_other_values(labelled: DataFrame, words: list[str]) -> DataFrame:
     rows = [(i, kind, token_shape(w, known)) for kind, values in enumerate((harmless, short)) for i, w in enumerate(values)]
     shapes = F.broadcast(labelled.sparkSession.createDataFrame(rows, "number int, kind int, shape array<double>"))
     places = labelled.where((F.col("secret") == 1) & (_feature("named") > 0) & (_feature("assigned") > 0)).withColumn("kind", F.explode(F.array(F.lit(0), F.lit(1))))
-    places = places.withColumn("number", F.pmod(F.xxhash64("token", "start"), F.when(F.col("kind") == 0, len(harmless)).otherwise(len(short))).cast("int"))
+    places = places.withColumn("number", F.pmod(F.xxhash64("features", "start"), F.when(F.col("kind") == 0, len(harmless)).otherwise(len(short))).cast("int"))
     other = places.join(shapes, ["kind", "number"]).withColumn("features", F.concat("shape", F.slice("features", 7, len(FEATURES) - 6))).withColumn("secret", F.col("kind"))
     return labelled.unionByName(other.select(labelled.columns))
 
@@ -145,9 +173,10 @@ def dictionary(docs: DataFrame, text: str = "text", size: int = 5000) -> list[st
 def keep_secrets(found: DataFrame, labelled: DataFrame, min_score: float = 0.5, sample: int = 20_000) -> DataFrame:
     """``found`` without false positives, with the forest's ``score``.
 
-    ``labelled`` has ``features`` and ``secret`` (1 or 0); about ``sample`` rows of each kind are used. Without
+    ``labelled`` has ``features`` and ``secret`` (1 or 0, else it isn't used); about ``sample`` rows of each kind are used. Without
     both kinds there is nothing to learn: all findings stay, with a null score.
     """
+    labelled = labelled.where("secret is not null")
     sizes = {r.secret: r["count"] for r in labelled.groupBy("secret").count().collect()}
     if set(sizes) != {0, 1}:
         return found.withColumn("score", F.lit(None).cast("double"))
@@ -163,9 +192,12 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents, one row each: ``doc_id``, ``start``, ``end`` and ``score``.
 
     The forest learns from the documents' own findings, as far as their format settles what they
-    are. The secrets themselves aren't returned.
+    are, and from made-up ones. The secrets themselves aren't returned. Null texts hold none; a repeated
+    document repeats its findings.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     words = dictionary(docs)
-    found = saved(findings(docs, words), "possible-secrets")
-    return keep_secrets(found, saved(with_other_values(label_by_format(found), words), "labelled-secrets")).select("doc_id", "start", "end", "score")
+    # The tokens themselves are never written.
+    found = saved(label_by_format(findings(docs, words)).drop("token"), "possible-secrets")
+    labelled = with_other_values(found.where("secret is not null"), words).select("features", "secret").unionByName(made_up_findings(spark, words))
+    return keep_secrets(found.drop("secret"), saved(labelled, "labelled-secrets")).select("doc_id", "start", "end", "score")

@@ -198,3 +198,19 @@ def test_encoded_documents_hold_their_token_ids(spark, odd_docs):
         library = piece_encoding.PieceEncoder(file.read()).library
     assert len(rows) == 24 and all(r.ids == library.encode(texts[r.doc_id]) and r.n_tokens == len(r.ids) for r in rows)
     assert all(r.ids_sha256 == hashlib.sha256(",".join(map(str, r.ids)).encode()).hexdigest() for r in rows)
+
+
+def test_words_never_seen_are_less_likely_than_known_ones(spark):
+    # Made-up words: common ones, some that occur once, and some that never do.
+    docs = spark.createDataFrame([(i, f"the house and the garden once{i}") for i in range(200)], "doc_id long, text string")
+    new = spark.createDataFrame([(1, " ".join(f"once{i}" for i in range(20))), (2, " ".join(f"zq{i}xv" for i in range(20))), (3, "the house and the garden"), (4, "x" * 100_000)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(new, docs, shortlist=5).collect()}
+    assert score[4] < score[2] < score[1] < score[3] < 0
+
+
+def test_documents_pass_all_stages(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    found = corpus_pipeline.run(spark, sf001)
+    assert found.columns == ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+    rows = found.collect()
+    assert docs.count() / 2 < len(rows) < docs.count() and len({r.doc_id for r in rows}) == len(rows) and all(r.n_tokens == len(r.ids) for r in rows)

@@ -122,3 +122,11 @@ def test_long_tokens_are_judged_whole():
     # A made-up token.
     text = "a" * 300 + "0123456789" * 30
     assert secret_scan.token_features(text, 0, len(text), "", frozenset())[2] == 0.5
+
+
+def test_a_corpus_without_secrets_has_none(spark, tmp_path):
+    # Made-up numbers and one made-up key.
+    rows = [(i, f"invoice {i + 4000:04d}{i * 7919:012d} of the day", "a/b") for i in range(50)]
+    for name, more in (("none", []), ("one", [(99, 'password = "k3yB0ard!x7Qz"', "a/b"), (100, None, None)])):
+        spark.createDataFrame(rows + more, "doc_id long, text string, source string").write.parquet(str(tmp_path / name / "documents.parquet"))
+        assert [r.doc_id for r in secret_scan.run_secret_scan(spark, str(tmp_path / name)).collect()] == [r[0] for r in more[:1]]
