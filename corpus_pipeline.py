@@ -16,8 +16,17 @@ from spark_tabular.llm.piece_encoding import digest_pieces
 from spark_tabular.llm.simhash import keep_one_of_each_group
 
 
+#: Bytes of text that a Python worker gets at once. Fewer documents travel together where they are longer.
+BATCH_BYTES = 4 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose text is in a known language."""
+    _bound_batches(spark)
     return keep_identified(docs)
 
 
@@ -28,6 +37,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with fingerprints of 3-word shingles linked within 2 bits."""
+    _bound_batches(spark)
     return keep_one_of_each_group(docs, words=3, max_bits=2)
 
 
@@ -38,6 +48,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts to token ids, which a model is trained on; returns them with their number and digests."""
+    _bound_batches(spark)
     return digest_pieces(docs, keep_ids=True)
 
 
