@@ -222,17 +222,18 @@ def run_check_panel_label_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "patient_labels"))
 
 
-def run_approx_distinct_stays(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def run_approx_distinct_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stays per cohort and UTC filing day.
 
-    A HyperLogLog++ sketch per group (0.5% relative standard deviation, 2**16 registers, a
-    fixed size whatever the group holds) merges map-side, so only sketches are shuffled. The
+    A HyperLogLog sketch per group (2**16 registers at most, whatever the group holds) merges
+    map-side, so only sketches are shuffled. It lists the hashes of a few stays as they are, which makes small
+    counts exact; large ones have a relative standard deviation of 0.4%. The
     day comes from epoch seconds and so does not depend on the session time zone.
     """
     steps = read_table(spark, data_dir, "patient_steps")
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("charted_at")) / 86400).cast("int"))
     return steps.groupBy("cohort", day.alias("day")).agg(
-        F.approx_count_distinct("pid", rsd).cast("long").alias("n_stays_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("pid", 16)).cast("long").alias("n_stays_approx"))
 
 
 def run_score_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

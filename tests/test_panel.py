@@ -123,3 +123,10 @@ def test_first_steps_matches_plain_window_with_a_hot_stay(spark):
     assert sorted(map(tuple, got.select("pid", "step", "Time").collect()), key=lambda r: r[:2]) == \
         sorted(map(tuple, want.select("pid", "step", "Time").collect()), key=lambda r: r[:2])
     assert got.count() == 12 + 2 + 12 + 12
+
+
+def test_estimated_stays_are_close_and_exact_for_small_groups(spark, sf01, odd):
+    for folder in (sf01, odd):
+        want = duck(folder).execute("SELECT cohort, charted_at::DATE, count(DISTINCT pid) FROM patient_steps GROUP BY ALL").fetchall()
+        got = {(r.cohort, r.day): r.n_stays_approx for r in panel_jobs.run_approx_distinct_stays(spark, folder).collect()}
+        assert len(got) == len(want) and all(abs(got[c, d] - n) <= (0.05 * n if n > 10 else 0) for c, d, n in want)
