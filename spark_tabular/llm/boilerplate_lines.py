@@ -3,7 +3,7 @@
 A line's site-relative frequency is the number of the site's pages that hold it, divided by all pages
 of the site. Menus, banners and notices score high; sentences of an article don't. Pages with equal
 text count once, and near copies hardly more, so that copies of an article don't turn its sentences into
-boilerplate: what counts is on how many otherwise different pages a line stands.
+boilerplate. A page counts in full if it has text of its own beside the repeated lines.
 """
 
 from __future__ import annotations
@@ -11,13 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tabular.llm.common import free_name, read_table, saved, small_side
+from spark_tabular.llm.common import BROADCAST_BYTES, SPACE, free_name, read_table, saved, small_side
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _marked_lines(text: Column) -> Column:
+    """The distinct filled lines of a text: ``line`` (digest), ``mark`` (another one), ``size`` in words, and the ``least``
+    and ``most`` of the digests of all runs of three words. An edited line mostly keeps one of these two."""
+    lines = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.trim(x)))
+    words = F.transform(lines, lambda x: F.struct(_line_key(x).alias("line"), F.md5(x).alias("mark"), F.split(x, SPACE).alias("words")))
+    run = lambda w: F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(1))), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+    runs = F.transform(words, lambda x: F.struct(x["line"].alias("line"), x["mark"].alias("mark"), F.size(x["words"]).alias("size"), run(x["words"]).alias("runs")))
+    return F.transform(runs, lambda x: F.struct(x["mark"].alias("mark"), x["line"].alias("line"), x["size"].alias("size"), F.array_min(x["runs"]).alias("least"), F.array_max(x["runs"]).alias("most")))
+
+
 def frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05,
                    min_pages: int = 3) -> DataFrame:
     """The lines on over ``max_ratio`` of their site's pages, and on ``min_pages`` at least.
@@ -26,23 +36,34 @@ def frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", m
     site of its own. Blank lines and null texts don't count. The hash of site, page and line together
     deals out the rows, so a site with a third of all pages is spread over all tasks.
 
-    Lines on enough pages are counted again by what else is on these pages: the least and the greatest
-    digest of the other lines. Near copies mostly share both, different pages don't. The mean number of
-    distinct ones stands for the pages; it never exceeds their number, so the first count loses nothing.
+    Lines on enough pages are counted again, to tell menus from copied articles. A page has text of its own if
+    over half of its other lines, with three words at least, are neither repeated on the site nor edited from
+    a repeated line; such a page counts in full. The rest are mostly near copies. They count by the least and the greatest
+    digest of their other lines, which copies mostly share: the mean number of distinct ones stands for
+    them. The sum never exceeds the plain count, so the first count loses nothing.
     """
     page = pages.select(F.col(site).alias("site"), F.xxhash64(F.col(text)).alias("page"), F.col(text).alias("text")).where("text is not null")
-    filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    lines = page.select("site", "page", F.explode(F.array_distinct(F.transform(filled, _line_key))).alias("line")).distinct().groupBy("site", "line").agg(F.count("*").alias("pages"))
+    page = page.select("site", "page", F.array_sort(_marked_lines(F.col("text"))).alias("lines"))
+    digests = F.array_distinct(F.concat("lines.line", "lines.least", "lines.most"))
+    found = page.select("site", "page", F.explode(digests).alias("digest")).distinct().groupBy("site", "digest").agg(F.count("*").alias("pages"))
     totals = saved(page.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("all_pages")), "site-pages")
-    often = lines.where(F.col("pages") >= min_pages).join(totals.withColumnRenamed("site", "of_site"), F.col("site").eqNullSafe(F.col("of_site")))
-    often = saved(often.where(F.col("pages") / F.col("all_pages") > max_ratio).select("of_site", F.col("line").alias("of_line"), "all_pages"), "repeated-lines")
-
-    marked = page.select("site", F.array_sort(F.array_distinct(F.transform(filled, lambda x: F.struct(F.md5(F.trim(x)).alias("mark"), _line_key(x).alias("line"))))).alias("marks"))
-    other = lambda at, then: F.coalesce(F.when(F.get("marks", at)["line"] == F.col("found.line"), F.get("marks", then)["mark"]).otherwise(F.get("marks", at)["mark"]), F.lit(""))
-    size = F.size("marks")
-    held = marked.select("site", "marks", F.explode("marks").alias("found")).select("site", "found.line", other(F.lit(0), F.lit(1)).alias("least"), other(size - 1, F.greatest(size - 2, F.lit(0))).alias("most"))
-    held = held.join(small_side(often, 48), F.col("site").eqNullSafe(F.col("of_site")) & (F.col("line") == F.col("of_line")))
-    counted = held.groupBy("site", "line", "all_pages").agg(((F.count_distinct("least") + F.count_distinct("most")) / 2).alias("pages"))
+    often = found.where(F.col("pages") >= min_pages).join(totals.withColumnRenamed("site", "of_site"), F.col("site").eqNullSafe(F.col("of_site")))
+    often = often.where(F.col("pages") / F.col("all_pages") > max_ratio).groupBy("of_site", "all_pages").agg(F.collect_list("digest").alias("repeated"))
+    often = saved(often, "repeated-digests")
+    size = often.agg(F.sum(8 * F.size("repeated") + 64)).first()[0] or 0
+
+    held = page.join(F.broadcast(often) if size <= BROADCAST_BYTES else often, F.col("site").eqNullSafe(F.col("of_site")))
+    known = lambda digest: F.array_contains("repeated", digest)
+    held = held.select("site", "page", "all_pages", "repeated", "lines", F.filter("lines", lambda x: known(x["line"])).alias("found")).where(F.size("found") > 0)
+    held = held.withColumn("new", F.filter("lines", lambda x: ~(known(x["line"]) | known(x["least"]) | known(x["most"]))))
+    own = (2 * F.size("new") > F.size("lines") - F.size("found")) & (F.aggregate("new.size", F.lit(0), lambda a, b: a + b) >= 3)
+    ends = F.array(*[F.get("lines", i)["mark"] for i in (F.lit(0), F.lit(1), F.size("lines") - 2, F.size("lines") - 1)])
+    held = held.select("site", "page", "all_pages", own.alias("own"), ends.alias("ends"), F.col("found.mark").alias("marks"), F.col("found.line").alias("found"))
+    held = held.select("site", "page", "all_pages", "own", "ends", F.explode(F.arrays_zip("marks", "found")).alias("at"))
+    other = lambda first, then: F.coalesce(F.when(F.get("ends", F.lit(first)) == F.col("at.marks"), F.get("ends", F.lit(then))).otherwise(F.get("ends", F.lit(first))), F.lit(""))
+    held = held.select("site", F.col("at.found").alias("line"), "all_pages", F.when(F.col("own"), F.col("page")).alias("page"),
+                       F.when(~F.col("own"), other(0, 1)).alias("least"), F.when(~F.col("own"), other(3, 2)).alias("most"))
+    counted = held.groupBy("site", "line", "all_pages").agg((F.count_distinct("page") + (F.count_distinct("least") + F.count_distinct("most")) / 2).alias("pages"))
     return counted.where(F.col("pages") >= min_pages).select("site", "line", (F.col("pages") / F.col("all_pages")).alias("ratio")).where(F.col("ratio") > max_ratio)
 
 
@@ -79,17 +100,28 @@ def run_boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 #: The same in plain SQL over a table ``documents``.
 BOILERPLATE_LINES_SQL = r"""
 with page as (select distinct source, text from documents where text is not null),
-lines as (select source, list_distinct(list_filter(list_transform(string_split(text, chr(10)), lambda x: trim(x, ' ')), lambda x: x <> '')) as lines from page),
-marked as (select source, lines, list_sort(list_transform(lines, lambda x: md5(x))) as marks from lines),
-line as (select source, marks, unnest(lines) as line from marked),
+total as (select source, count(*) as all_pages from page group by source),
+lines as (select source, text, list_distinct(list_filter(list_transform(string_split(text, chr(10)), lambda x: trim(x, ' ')), lambda x: x <> '')) as lines from page),
+line as (select source, text, lines, unnest(lines) as line from lines),
+word as (select source, text, lines, line, regexp_split_to_array(line, '[\x20\x09-\x0D]+') as words from line),
+run as (select *, list_transform(range(1, greatest(len(words) - 2, 1) + 1), lambda i: hash([words[i], words[i + 1], words[i + 2]])) as runs from word),
+marked as (select source, text, lines, line, len(words) as size, unnest([hash(line), list_min(runs), list_max(runs)]) as digest from run),
+repeated as (
+    select m.source, digest from marked m join total t on t.source is not distinct from m.source
+    group by all having count(distinct text) >= 3 and count(distinct text) > 0.05 * any_value(all_pages)),
+judged as (
+    select m.source, text, lines, line, any_value(size) as size, bool_or(r.digest is not null) as known, bool_or(r.digest is not null and r.digest = hash(line)) as shared
+    from marked m left join repeated r on r.source is not distinct from m.source and r.digest = m.digest group by all),
+own as (
+    select source, text from judged group by source, text
+    having 2 * count(*) filter (not known) > count(*) filter (not shared) and sum(size) filter (not known) >= 3),
 held as (
-    select source, line, coalesce(case when marks[1] = md5(line) then marks[2] else marks[1] end, '') as least,
-        coalesce(case when marks[-1] = md5(line) then marks[greatest(len(marks) - 1, 1)] else marks[-1] end, '') as most
-    from line),
-often as (
-    select source, line from held group by source, line
-    having count(distinct least) + count(distinct most) >= 2 * 3
-        and (count(distinct least) + count(distinct most)) / 2 > 0.05 * (select count(*) from page p where p.source is not distinct from held.source)),
+    select j.source, j.line, case when o.text is not null then j.text end as page, list_sort(list_transform(list_filter(lines, lambda x: x <> j.line), lambda x: md5(x))) as others
+    from judged j left join own o on o.source is not distinct from j.source and o.text = j.text where shared),
+counted as (
+    select source, line, count(distinct page) + (count(distinct coalesce(others[1], '')) filter (page is null) + count(distinct coalesce(others[-1], '')) filter (page is null)) / 2 as pages
+    from held group by source, line),
+often as (select c.source, line from counted c join total t on t.source is not distinct from c.source where pages >= 3 and pages > 0.05 * all_pages),
 doc as (
     select doc_id, text, string_split(text, chr(10)) as lines,
         coalesce((select list(line) from often o where o.source is not distinct from d.source), []) as known

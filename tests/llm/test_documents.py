@@ -26,8 +26,8 @@ def same_as_sql(rows, sql, folder):
     assert sorted(map(repr, map(tuple, rows.collect()))) == sorted(map(repr, con.execute(sql).fetchall()))
 
 
-def test_frequent_lines_match_sql(spark, sf001, odd):
-    for folder in (sf001, odd):
+def test_frequent_lines_match_sql(spark, sf001, sf01, odd):
+    for folder in (sf001, sf01, odd):
         same_as_sql(boilerplate_lines.run_boilerplate_lines(spark, folder), boilerplate_lines.BOILERPLATE_LINES_SQL, folder)
 
 
@@ -57,6 +57,20 @@ def test_lines_of_small_and_large_sites_go_and_those_of_near_copies_stay(spark):
     assert all(r.gone == 1 and "notice" not in r.text for r in found)
 
 
+def test_menus_go_however_long_they_are(spark):
+    # Made-up sites: every page has the site's menu and few lines of its own; a tenth are copies with a word changed.
+    rows, words = [], np.random.default_rng(3).integers(0, 500, (8, 200, 3, 9))
+    for site, (menu, own) in enumerate([(1, 3), (5, 3), (20, 3), (20, 1), (60, 3), (60, 1)]):
+        for page in range(200):
+            said = [" ".join(f"w{x}" for x in line) for line in words[site, page if page >= 20 else 0, :own]]
+            if page < 20:
+                said[0] = said[0].rsplit(" ", 1)[0] + f" changed{page}"
+            rows.append((f"site{site}", page, menu, "\n".join([f"menu entry {i}" for i in range(menu)] + said)))
+    docs = spark.createDataFrame(rows, "source string, doc_id long, menu int, text string")
+    found = boilerplate_lines.drop_frequent_lines(docs, dropped="gone")
+    assert found.where("gone <> menu or text like '%menu%'").count() == 0
+
+
 def test_leaks_match_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         same_as_sql(decontamination.run_benchmark_leaks(spark, folder), decontamination.BENCHMARK_LEAKS_SQL, folder)
