@@ -19,13 +19,13 @@ def _line_key(line: Column) -> Column:
 
 
 def _marked_lines(text: Column) -> Column:
-    """The distinct filled lines of a text: ``line`` (digest), ``mark`` (another one), ``size`` in words, and the ``least``
+    """The distinct filled lines of a text: ``line`` (its digest), ``size`` in words, and the ``least``
     and ``most`` of the digests of all runs of three words. An edited line mostly keeps one of these two."""
     lines = F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""), lambda x: F.trim(x)))
-    words = F.transform(lines, lambda x: F.struct(_line_key(x).alias("line"), F.md5(x).alias("mark"), F.split(x, SPACE).alias("words")))
+    words = F.transform(lines, lambda x: F.struct(_line_key(x).alias("line"), F.split(x, SPACE).alias("words")))
     run = lambda w: F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(1))), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
-    runs = F.transform(words, lambda x: F.struct(x["line"].alias("line"), x["mark"].alias("mark"), F.size(x["words"]).alias("size"), run(x["words"]).alias("runs")))
-    return F.transform(runs, lambda x: F.struct(x["mark"].alias("mark"), x["line"].alias("line"), x["size"].alias("size"), F.array_min(x["runs"]).alias("least"), F.array_max(x["runs"]).alias("most")))
+    runs = F.transform(words, lambda x: F.struct(x["line"].alias("line"), F.size(x["words"]).alias("size"), run(x["words"]).alias("runs")))
+    return F.transform(runs, lambda x: F.struct(x["line"].alias("line"), x["size"].alias("size"), F.array_min(x["runs"]).alias("least"), F.array_max(x["runs"]).alias("most")))
 
 
 def frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.05,
@@ -39,11 +39,11 @@ def frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", m
     Lines on enough pages are counted again, to tell menus from copied articles. A page has text of its own if
     over half of its other lines, with three words at least, are neither repeated on the site nor edited from
     a repeated line; such a page counts in full. The rest are mostly near copies. They count by the least and the greatest
-    digest of their other lines, which copies mostly share: the mean number of distinct ones stands for
-    them. The sum never exceeds the plain count, so the first count loses nothing.
+    digest of their other repeated lines, which copies mostly share: the mean number of distinct ones stands for
+    them. A page without other repeated lines counts in full. The sum never exceeds the plain count, so the first count loses nothing.
     """
     page = pages.select(F.col(site).alias("site"), F.xxhash64(F.col(text)).alias("page"), F.col(text).alias("text")).where("text is not null")
-    page = page.select("site", "page", F.array_sort(_marked_lines(F.col("text"))).alias("lines"))
+    page = saved(page.select("site", "page", F.array_sort(_marked_lines(F.col("text"))).alias("lines")), "marked-lines")
     digests = F.array_distinct(F.concat("lines.line", "lines.least", "lines.most"))
     found = page.select("site", "page", F.explode(digests).alias("digest")).distinct().groupBy("site", "digest").agg(F.count("*").alias("pages"))
     totals = saved(page.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("all_pages")), "site-pages")
@@ -56,12 +56,11 @@ def frequent_lines(pages: DataFrame, site: str = "source", text: str = "text", m
     known = lambda digest: F.array_contains("repeated", digest)
     held = held.select("site", "page", "all_pages", "repeated", "lines", F.filter("lines", lambda x: known(x["line"])).alias("found")).where(F.size("found") > 0)
     held = held.withColumn("new", F.filter("lines", lambda x: ~(known(x["line"]) | known(x["least"]) | known(x["most"]))))
-    own = (2 * F.size("new") > F.size("lines") - F.size("found")) & (F.aggregate("new.size", F.lit(0), lambda a, b: a + b) >= 3)
-    ends = F.array(*[F.get("lines", i)["mark"] for i in (F.lit(0), F.lit(1), F.size("lines") - 2, F.size("lines") - 1)])
-    held = held.select("site", "page", "all_pages", own.alias("own"), ends.alias("ends"), F.col("found.mark").alias("marks"), F.col("found.line").alias("found"))
-    held = held.select("site", "page", "all_pages", "own", "ends", F.explode(F.arrays_zip("marks", "found")).alias("at"))
-    other = lambda first, then: F.coalesce(F.when(F.get("ends", F.lit(first)) == F.col("at.marks"), F.get("ends", F.lit(then))).otherwise(F.get("ends", F.lit(first))), F.lit(""))
-    held = held.select("site", F.col("at.found").alias("line"), "all_pages", F.when(F.col("own"), F.col("page")).alias("page"),
+    held = held.withColumn("own", (2 * F.size("new") > F.size("lines") - F.size("found")) & (F.aggregate("new.size", F.lit(0), lambda a, b: a + b) >= 3))
+    ends = F.array(*[F.get("found", i)["line"] for i in (F.lit(0), F.lit(1), F.size("found") - 2, F.size("found") - 1)])
+    held = held.select("site", "page", "all_pages", "own", ends.alias("ends"), F.explode("found.line").alias("line"))
+    other = lambda first, then: F.coalesce(F.when(F.get("ends", F.lit(first)) == F.col("line"), F.get("ends", F.lit(then))).otherwise(F.get("ends", F.lit(first))), F.col("page"))
+    held = held.select("site", "line", "all_pages", F.when(F.col("own"), F.col("page")).alias("page"),
                        F.when(~F.col("own"), other(0, 1)).alias("least"), F.when(~F.col("own"), other(3, 2)).alias("most"))
     counted = held.groupBy("site", "line", "all_pages").agg((F.count_distinct("page") + (F.count_distinct("least") + F.count_distinct("most")) / 2).alias("pages"))
     return counted.where(F.col("pages") >= min_pages).select("site", "line", (F.col("pages") / F.col("all_pages")).alias("ratio")).where(F.col("ratio") > max_ratio)
@@ -116,10 +115,12 @@ own as (
     select source, text from judged group by source, text
     having 2 * count(*) filter (not known) > count(*) filter (not shared) and sum(size) filter (not known) >= 3),
 held as (
-    select j.source, j.line, case when o.text is not null then j.text end as page, list_sort(list_transform(list_filter(lines, lambda x: x <> j.line), lambda x: md5(x))) as others
+    select j.source, j.line, j.text, o.text is not null as own,
+        list_sort(list_transform(list_filter(list(j.line) over (partition by j.source, j.text), lambda x: x <> j.line), lambda x: md5(x))) as others
     from judged j left join own o on o.source is not distinct from j.source and o.text = j.text where shared),
 counted as (
-    select source, line, count(distinct page) + (count(distinct coalesce(others[1], '')) filter (page is null) + count(distinct coalesce(others[-1], '')) filter (page is null)) / 2 as pages
+    select source, line, count(distinct text) filter (own)
+        + (count(distinct coalesce(others[1], text)) filter (not own) + count(distinct coalesce(others[-1], text)) filter (not own)) / 2 as pages
     from held group by source, line),
 often as (select c.source, line from counted c join total t on t.source is not distinct from c.source where pages >= 3 and pages > 0.05 * all_pages),
 doc as (
