@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +56,16 @@ def small_side(df: DataFrame, row_bytes: int, max_bytes: int = BROADCAST_BYTES)
     return F.broadcast(df) if df.count() * row_bytes <= max_bytes else df
 
 
+def free_memory() -> None:
+    """Give what a finished task no longer uses back to the system. Its Python worker waits for the next
+    task and would keep the memory, objects that refer to each other included."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

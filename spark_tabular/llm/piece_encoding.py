@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tabular.llm.common import read_table
+from spark_tabular.llm.common import free_memory, read_table
 
 SPACE_MARK = "▁"
 #: Characters of encoded words that a worker remembers; it starts anew beyond.
@@ -257,6 +257,8 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
         encoder = PieceEncoder(shared.value)
         for batch in texts:
             yield pd.Series(list(encoder.encode([t or "" for t in batch])), dtype=object)
+        del encoder
+        free_memory()
     return encode(text)
 
 
@@ -269,6 +271,8 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
         encoder = PieceEncoder(shared.value)
         for batch in rows:
             yield batch.map(lambda x: None if x is None else encoder.decode([int(i) for i in x]))
+        del encoder
+        free_memory()
     return decode(ids)
 
 
@@ -290,6 +294,8 @@ def piece_round_trip(text: Column, model: str | None = None, keep_ids: bool = Fa
         for texts in batches:
             found = [(*((np.array(ids, np.int32),) if keep_ids else ()), *digests(encoder, ids)) for ids in encoder.encode([t or "" for t in texts])]
             yield pd.DataFrame(found, columns=[*(["ids"] if keep_ids else []), "n_tokens", "ids_sha256", "decoded_sha256"])
+        del encoder
+        free_memory()
     return compute(text)
 
 

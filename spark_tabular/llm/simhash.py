@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tabular.llm.common import free_name, read_table, saved, small_side
+from spark_tabular.llm.common import free_memory, free_name, read_table, saved, small_side
 from spark_tabular.llm.components import connected_components
 
 #: Shingles hashed at once, so that a very long text needs little memory.
@@ -49,6 +49,7 @@ def fingerprint(text: Column, words: int = 3) -> Column:
     def compute(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([_fingerprint(t, words) for t in batch], dtype="int64")
+        free_memory()
     return compute(text)
 
 
