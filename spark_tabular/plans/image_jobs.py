@@ -39,9 +39,19 @@ def one_picture_per_item(pictures: DataFrame) -> DataFrame:
     return first.select(*[F.col(f"_p.{c}").alias(c) if c != "item_id" else F.col(c) for c in pictures.columns])
 
 
+def check_variant_ids(items: DataFrame, copies: int, stride: int) -> None:
+    """Stop if two variants would get the same id: items whose ids differ by ``stride`` up to ``copies`` - 1 times."""
+    ids = items.select("item_id").distinct().select(F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("variant"), "item_id")
+    twice = ids.groupBy((F.col("item_id") + F.lit(stride) * F.col("variant")).alias("id")).count().where("count > 1").first()
+    if twice:
+        raise ValueError(f"several variants would get the id {twice.id}; choose another stride than {stride}")
+
+
 def run_augment_images(spark: SparkSession, data_dir: str, copies: int = 5, stride: int = 10000) -> DataFrame:
     """Five randomly warped variants of each item picture, with id + stride * variant."""
-    pics = one_picture_per_item(valid_pictures(spark, data_dir))
+    pictures = valid_pictures(spark, data_dir)
+    check_variant_ids(pictures, copies, stride)
+    pics = one_picture_per_item(pictures)
     variants = pics.select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("variant"))
     keyed = variants.withColumn("_key", F.concat_ws(":", F.col("item_id").cast("string"), F.col("variant").cast("string")))
     out = img.augment(keyed, "_key")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from spark_tabular.plans import image_jobs
 
@@ -50,6 +51,14 @@ def test_augment_and_embed(spark, sf001):
     assert len({r.item_id for r in emb}) == items
 
 
+def test_variants_with_the_same_id_stop_the_job(spark):
+    # made-up ids: variant 2 of item 5 and variant 1 of item 10005 would share one; 5 and 50005 are too far apart
+    items = lambda *ids: spark.createDataFrame([(i,) for i in ids], "item_id long")
+    image_jobs.check_variant_ids(items(5, 5, 7, 50005), 5, 10000)
+    with pytest.raises(ValueError, match="20005"):
+        image_jobs.check_variant_ids(items(5, 10005), 2, 10000)
+
+
 def test_catalog_matches_sql(spark, odd):
     from tests.conftest import assert_same_rows, duck
     got = image_jobs.run_image_catalog(spark, odd)
