@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spark_tabular.operators import kernels
 from spark_tabular.operators import networks as nn
-from spark_tabular.operators.linear import fit_logistic, linear_moments, predict_linear, solve_ridge
+from spark_tabular.operators.linear import fit_logistic, linear_moments, linear_scores, solve_ridge
 from spark_tabular.plans.panel_jobs import SUMMARY_FEATURE_ORDER, summary_features_wide
 from spark_tabular.sources.tables import TEST_LABELS, VITAL_LABELS, read_table
 
@@ -49,14 +49,12 @@ def kernel_classifier(train: DataFrame, test: DataFrame, features: list[str], la
     ktrain, (ktest,), names = kernel_features(train, [test], features)
     ktrain = ktrain.persist()
     fits = fit_logistic(ktrain, names, labels, c=1.0)
-    cols = []
-    for t in labels:
-        if t in fits:
-            b, w = fits[t]
-            cols.append((1.0 / (1.0 + F.exp(-predict_linear(ktest, names, b, w)))).alias(t))
-        else:
-            cols.append(F.lit(None).cast("double").alias(t))
-    return ktest.select("pid", *cols)
+    return all_labels(linear_scores(ktest, names, fits, ["pid"], logistic=labels), labels)
+
+
+def all_labels(scored: DataFrame, labels: list[str]) -> DataFrame:
+    """pid and every label in order, missing where no model could be fitted."""
+    return scored.select("pid", *[F.col(t) if t in scored.columns else F.lit(None).cast("double").alias(t) for t in labels])
 
 
 def run_panel_kernel_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +69,9 @@ def kernel_regressor(train: DataFrame, test: DataFrame, features: list[str], lab
     """Ridge on random Fourier features (an RBF kernel ridge regression) per label."""
     ktrain, (ktest,), names = kernel_features(train, [test], features)
     ktrain = ktrain.persist()
-    cols = []
-    for t in labels:
-        m = linear_moments(ktrain, names, t).get(0)
-        if m is None:
-            cols.append(F.lit(None).cast("double").alias(t))
-            continue
-        b, w = solve_ridge(m, alpha)
-        cols.append(predict_linear(ktest, names, b, w).alias(t))
-    return ktest.select("pid", *cols)
+    moments = {t: linear_moments(ktrain, names, t).get(0) for t in labels}
+    fits = {t: solve_ridge(m, alpha) for t, m in moments.items() if m is not None}
+    return all_labels(linear_scores(ktest, names, fits, ["pid"]), labels)
 
 
 def run_vital_kernel_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
