@@ -145,3 +145,14 @@ def test_metric_embedding_not_worse_than_raw_distance(spark, sf01, tmp_path):
     _, raw = te.evaluate(test, np.eye(128))
     assert learned >= raw - 0.02
     assert {h[1] for h in history} == {"train"}
+
+
+def test_vectors_of_many_items_are_not_sent_to_the_driver(spark):
+    from pyspark.sql import functions as F
+
+    from spark_tabular.operators.triplets import attach_vectors
+    vectors = spark.range(20_000).select(F.col("id").alias("item_id"), F.array_repeat(F.col("id").cast("float"), 128).alias("vector"))
+    triplets = spark.range(30).selectExpr("id as triplet_id", "id as a", "id + 1 as b", "id + 19980 as c")
+    out = attach_vectors(triplets, vectors, {"a": "va", "b": "vb", "c": "vc"})
+    assert "ResolvedHint" not in out._jdf.queryExecution().analyzed().toString()
+    assert out.where("va[0] = a and vb[0] = b").count() == 30 and out.where("vc is null").count() == 10
