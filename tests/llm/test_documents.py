@@ -177,6 +177,16 @@ def test_every_frequent_word_has_a_vector_and_tells_the_next_one(spark):
     assert all_words > few + 0.3
 
 
+def test_tasks_learn_together_from_all_contexts(spark):
+    # Made-up contexts over 12 words: word k always follows k - 1, whatever stands before.
+    size, code = 12, F.col("id")
+    follows = (F.floor(code / size ** 2) == (code % size + 1) % size).cast("long")
+    contexts = spark.range(size ** 3).select(code.alias("code"), (follows * 50).alias("n")).where("n > 0")
+    model = language_model.train_on_all(contexts, np.full(size, 600.0), steps=100, rows_per_task=10)
+    before = np.arange(size)
+    assert (model.log_probabilities(np.zeros(size, int), before).argmax(axis=1) == (before + 1) % size).all()
+
+
 def test_probabilities_of_single_words_are_those_of_all():
     random = np.random.default_rng(1)
     model = language_model.fit_log_bilinear(random.integers(0, 9, (11, 11, 11)), steps=50)
