@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -187,6 +188,20 @@ def test_tasks_learn_together_from_all_contexts(spark):
     assert (model.log_probabilities(np.zeros(size, int), before).argmax(axis=1) == (before + 1) % size).all()
 
 
+def test_contexts_of_texts_are_all_counted(spark):
+    # Texts made up for the test; their contexts are passed on in several parts.
+    texts = ["a b a b a", "", None, "c a b", "b b b b"] * 3
+    classes, size = {b"a": 0, b"b": 1}, 4
+    found = Counter()
+    for code, n in language_model.text_contexts(classes, together=7)(iter([pd.DataFrame({"text": texts[:7]}), pd.DataFrame({"text": texts[7:]})])):
+        found.update(dict(zip(code.tolist(), n.tolist())))
+    want = Counter()
+    for text in texts:
+        line = [3, 3, *(classes.get(w, 2) for w in language_model.tokens(text)), 3]
+        want.update((word * size + before) * size + last for before, last, word in zip(line, line[1:], line[2:]))
+    assert found == want
+
+
 def test_probabilities_of_single_words_are_those_of_all():
     random = np.random.default_rng(1)
     model = language_model.fit_log_bilinear(random.integers(0, 9, (11, 11, 11)), steps=50)
