@@ -1,8 +1,7 @@
 """Reference SQL (DuckDB dialect) for the panel jobs, used by the tests as an independent answer.
 
 Every statement reads the raw ``patient_steps`` (and ``patient_labels``) views and rebuilds
-the clean panel with window functions, a different route from the Spark jobs' single
-struct-max aggregate.
+the clean panel with an aggregate over the latest filings, a different route from the Spark jobs.
 """
 
 from spark_tabular.sources.tables import MEASURES

@@ -65,6 +65,25 @@ def test_summary_edge_cases(spark):
     assert (c.value_diff, c.value_slope) == (0.0, None)
 
 
+def test_summary_keeps_no_table_of_all_hours_or_stays_in_memory(spark, sf001):
+    plan = panel_jobs.run_entity_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Aggregate" not in plan
+
+
+def test_summary_of_stays_cut_by_batches_equals_that_of_whole_ones(spark):
+    from spark_tabular.operators.panel import entity_summary
+    # made-up stays, one of them without an id, longer than a batch or ending within one
+    rows = [(p, t, 30.0, float(t * (p or 5) % 7) if t % 3 else None, c) for p, n, c in ((1, 25, "a"), (2, 3, None), (None, 9, "b"), (3, 1, "a")) for t in range(n)]
+    df = spark.createDataFrame(rows, "pid long, Time int, Age double, A double, cohort string")
+    whole = sorted(map(str, entity_summary(df, ["A"], keep=["cohort"]).collect()))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        cut = sorted(map(str, entity_summary(df, ["A"], keep=["cohort"]).collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert cut == whole and len(cut) == 4
+
+
 @pytest.mark.parametrize("job, sql, per_stay", [
     (panel_jobs.run_panel_summary_features, panel_sql.PANEL_SUMMARY_FEATURES_SQL, 186),
     (panel_jobs.run_panel_summary_slopes, panel_sql.PANEL_SUMMARY_SLOPES_SQL, 223)])
