@@ -8,7 +8,8 @@ visit is copied for as many groups of them, so no task grows with the data. Equa
 one query and one member, of which only the first ids can matter.
 
 How much is ruled out depends on the data. Where neighbours are much nearer than other points, few cells
-are searched; where all distances are alike, as noise in many dimensions makes them, most are.
+are searched; where all distances are alike, as noise in many dimensions makes them, most are. A query moves to
+each block that it searches, so such data wants few large cells.
 """
 
 from __future__ import annotations
@@ -53,8 +54,10 @@ def _nearest_in_block(queries: pd.DataFrame, members: pd.DataFrame, k: int) -> p
         m, ids = _matrix(members["vector"]), members["ids"].to_numpy()
         first, most = np.array([i[0] for i in ids]), min(k, len(members))
         slack = 1e-12 * (m * m).sum(axis=1).max()
-        for start in range(0, len(queries), 512):
-            q = _matrix(queries["vector"].iloc[start:start + 512])
+        # Distances of one step, 16 MB.
+        step = max(1, (1 << 21) // len(members))
+        for start in range(0, len(queries), step):
+            q = _matrix(queries["vector"].iloc[start:start + step])
             rough = _squares(q, m)
             cut = np.partition(rough, most - 1, axis=1)[:, most - 1] + slack + 1e-12 * (q * q).sum(axis=1)
             for row, limit, point in zip(rough, cut, q):
@@ -103,18 +106,20 @@ class _Cells:
         return (least <= np.minimum(reach, bound)[:, None] + slack) & (self.count > 0)
 
 
-def nearest(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def nearest(queries: DataFrame, members: DataFrame, k: int, cell: int | None = None) -> DataFrame:
     """The ``k`` nearest members of each query, all if there are fewer: ``id`` and ``near``.
 
     Both tables have ``id`` (long, unique) and ``vector`` (finite numbers, of one length). ``near`` lists the
     Euclidean ``distance`` and ``id`` of the members, by distance and then id. A query that is also a
-    member is its own neighbour.
+    member is its own neighbour. ``cell`` is how many members a cell has on average, if not ``CELL``; it changes how
+    much is moved and compared, never the result.
     """
     spark = queries.sparkSession
+    block = BLOCK if cell is None else 2 * cell
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     members = members.select("id", "vector").withColumn("n", first).where(F.col("n") <= k)
     members = _saved(members.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "members")
-    size = min(PIVOTS, members.count() // CELL + 8)
+    size = min(PIVOTS, members.count() // (cell or CELL) + 8)
     chosen = members.select("vector", F.xxhash64("vector").alias("h")).orderBy("h", "vector").limit(size).collect()
     if not chosen:
         return queries.select("id", F.array().cast(NEAR).alias("near"))
@@ -132,7 +137,7 @@ def nearest(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
 
     members = _saved(placed(members), "placed-members")
     stats = members.groupBy("cell").agg(F.sum(F.size("ids")).alias("ids"), F.min("gap").alias("inner"), F.max("gap").alias("outer"),
-                                        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")).collect()
+                                        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts")).collect()
     cells = _Cells(pivots, stats, k)
     # One row per pivot: a bounded table.
     parts = F.broadcast(spark.createDataFrame([(r.cell, r.parts) for r in stats], "cell int, parts int"))

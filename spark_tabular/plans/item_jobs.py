@@ -17,7 +17,8 @@ def run_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     neighbours at distance 0.
     """
     items = run_ingest_item_vectors(spark, data_dir).where("variant = 0").select(F.col("item_id").alias("id"), "vector")
-    others = nearest(items, items, k + 1).select(F.col("id").alias("item_id"), F.filter("near", lambda n: n["id"] != F.col("id")).alias("near"))
+    # Embeddings lie about as far from each other as from any pivot, so small cells would only multiply the moves.
+    others = nearest(items, items, k + 1, cell=1 << 14).select(F.col("id").alias("item_id"), F.filter("near", lambda n: n["id"] != F.col("id")).alias("near"))
     ranked = others.select("item_id", F.posexplode(F.slice("near", 1, k)).alias("place", "n"))
     return ranked.select("item_id", (F.col("place") + 1).alias("rank"), F.col("n.id").alias("neighbour_id"), "n.distance")
 

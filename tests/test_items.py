@@ -53,6 +53,24 @@ def test_far_points_are_never_compared(spark, monkeypatch):
     assert neighbors.nearest(table, table, 9).count() == len(points) and sum(seen) < len(points) ** 2 / 10
 
 
+def test_large_cells_move_each_query_less_often(spark, monkeypatch):
+    moved, search = [], neighbors._search
+
+    def counting(visits, members, k):
+        moved.append(visits.count())
+        return search(visits, members, k)
+
+    monkeypatch.setattr(neighbors, "_search", counting)
+    monkeypatch.setattr(neighbors, "CELL", 20)
+    # Made-up points without groups: nearly all cells may hold a neighbour.
+    points = np.random.default_rng(7).normal(0, 1, (600, 64))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    small = {r.id: r.near for r in neighbors.nearest(table, table, 5).collect()}
+    many, moved[:] = sum(moved), []
+    assert {r.id: r.near for r in neighbors.nearest(table, table, 5, cell=300).collect()} == small
+    assert sum(moved) < many / 2
+
+
 def test_agreement_and_site_pairs_match_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same_rows(item_jobs.run_item_judgement_agreement(spark, folder), duck(folder).execute(item_jobs.ITEM_JUDGEMENT_AGREEMENT_SQL).fetchall(),
