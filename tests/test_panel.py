@@ -105,6 +105,15 @@ def test_wide_summary_features_equal_the_long_ones(spark, odd):
     assert all(got[k] == pytest.approx(long[k], abs=1e-9) if long[k] is not None else got[k] is None for k in long)
 
 
+def test_masked_features_join_stays_before_they_spread_over_features(spark, sf001):
+    got = panel_jobs.run_panel_masked_features(spark, sf001)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
+    want = dict(duck(sf001).execute("SELECT pid, max(cohort) FROM patient_steps WHERE Time IS NOT NULL GROUP BY pid").fetchall())
+    stays = got.groupBy("pid", "cohort").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("feature", "step").alias("kinds")).collect()
+    assert {r.pid: r.cohort for r in stays} == want and len(stays) == len(want) and {(r.n, r.kinds) for r in stays} == {(456, 456)}
+
+
 def test_distinct_entities_matches_sql(spark, odd):
     got = panel_jobs.run_distinct_entities(spark, odd)
     cols = ["cohort", "n_rows", "n_stays", "n_steps", "max_rows_per_stay"]
