@@ -105,6 +105,11 @@ def test_wide_summary_features_equal_the_long_ones(spark, odd):
     assert all(got[k] == pytest.approx(long[k], abs=1e-9) if long[k] is not None else got[k] is None for k in long)
 
 
+def test_wide_summary_features_are_read_without_a_shuffle(spark, sf001):
+    plan = panel_jobs.summary_features_wide(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" in plan and "Exchange" not in plan
+
+
 def test_masked_features_join_stays_before_they_spread_over_features(spark, sf001):
     got = panel_jobs.run_panel_masked_features(spark, sf001)
     plan = got._jdf.queryExecution().optimizedPlan().toString()

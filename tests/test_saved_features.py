@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from spark_tabular.operators.linear import fit_logistic, linear_moments, solve_lasso
-from spark_tabular.plans import feature_set_jobs, panel_model_jobs, panel_sql, saved_feature_jobs
+from spark_tabular.plans import feature_set_jobs, panel_jobs, panel_model_jobs, panel_sql, saved_feature_jobs
 from spark_tabular.sources.tables import ALL_LABELS, BINARY_LABELS
 from tests.conftest import assert_same_rows, duck
 
@@ -18,6 +18,13 @@ def test_drift_matches_sql(spark, sf001, odd):
                          columns, ["month", "feature"], tol=1e-7)
 
 
+def test_drift_cleans_and_summarizes_the_panel_once(spark, sf001, monkeypatch):
+    cleaned, clean = [], panel_jobs.clean_panel
+    monkeypatch.setattr(panel_jobs, "clean_panel", lambda steps: cleaned.append(1) or clean(steps))
+    saved_feature_jobs.run_monitor_feature_drift(spark, sf001)
+    assert len(cleaned) == 1
+
+
 def test_streamed_predictions_equal_those_of_a_batch(spark, sf001, tmp_path):
     got = saved_feature_jobs.run_streaming_stay_predictions(spark, sf001, str(tmp_path))
     train, test = panel_model_jobs.labelled_features(spark, sf001)
