@@ -93,7 +93,12 @@ def evaluate(triplets: DataFrame, w: np.ndarray, margin: float = 0.5) -> tuple[f
     return (agg.l / agg.n, agg.a / agg.n) if agg.n else (float("nan"), float("nan"))
 
 
-def project_column(col: str, w: np.ndarray) -> F.Column:
-    """W x for an array column, as literal dot products."""
-    from spark_tabular.functions.arrays import dot_literal
-    return F.array(*[dot_literal(F.col(col), row) for row in w])
+def project(items: DataFrame, w: np.ndarray, key: str = "item_id", vector: str = "vector") -> DataFrame:
+    """(key, W x) for every item with a whole vector x, as one matrix product per batch of rows."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                yield pd.DataFrame({key: b[key], vector: list(_stack(b[vector]) @ w.T)})
+
+    whole = (F.size(vector) == w.shape[1]) & ~F.exists(vector, lambda x: x.isNull())
+    return items.where(whole).select(key, vector).mapInPandas(run, f"{key} {items.schema[key].dataType.simpleString()}, {vector} array<double>")

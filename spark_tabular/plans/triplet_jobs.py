@@ -311,7 +311,7 @@ def run_triplet_metric_embedding(spark: SparkSession, data_dir: str, rounds: int
                                      validation=withv.where(F.col("part") == "validation"))
     save_json_rows(spark, [{"round": r, "split": s, "metric": m, "value": x} for r, s, m, x in history],
                    target + "/history")
-    projected = v.select("item_id", te.project_column("vector", w).alias("vector"))
+    projected = te.project(v, w)
     test = load_triplets(spark, data_dir, "test").select("triplet_id", "a", "b", "c")
     d = trip.distances(trip.attach_vectors(test, projected, MEMBERS))
     return d.select("triplet_id", trip.closer_to_b(F.col("d_ab"), F.col("d_ac")).alias("pred"))

@@ -45,6 +45,14 @@ def test_vectors_beyond_the_budget_are_not_gathered_on_the_driver(spark):
         assert joined.count() == 9 and join in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_projection_is_a_matrix_product_that_skips_broken_vectors(spark):
+    from spark_tabular.operators.triplet_embedding import project
+    # made-up items: the last three have no vector, a missing entry and too few entries
+    items = spark.createDataFrame([(1, [1.0, 2.0]), (2, [0.0, -1.0]), (3, None), (4, [1.0, None]), (5, [1.0])], "item_id long, vector array<float>")
+    got = {r.item_id: list(r.vector) for r in project(items, np.array([[1.0, 1.0], [0.0, 3.0]])).collect()}
+    assert got == {1: [3.0, 6.0], 2: [-1.0, -3.0]}
+
+
 def test_triplet_losses(spark, odd):
     got = triplet_jobs.run_triplet_losses(spark, odd)
     _check(got, odd, triplet_sql.TRIPLET_LOSSES_SQL, ["n"])
