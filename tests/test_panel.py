@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spark_tabular.operators.panel import first_steps
 from spark_tabular.plans import panel_jobs, panel_sql
+from spark_tabular.sources.panel import panel_value_columns
 from tests.conftest import assert_same_rows, duck
 
 SUMMARY_COLS = ["pid", "measure", "age", "value_n", "value_avg", "value_min", "value_max", "value_diff", "value_slope"]
@@ -119,6 +120,27 @@ def test_masked_features_join_stays_before_they_spread_over_features(spark, sf00
     assert {r.pid: r.cohort for r in stays} == want and len(stays) == len(want) and {(r.n, r.kinds) for r in stays} == {(456, 456)}
 
 
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+def test_masked_features_number_hours_without_sorting_their_values(spark, tmp_path):
+    # Made-up chart rows: stay 1 has 14 hours and a later filing of the first that lacks values, stay 2 has one hour, one row no stay.
+    rows = [(1, t, float(t), 0) for t in range(16, 2, -1)] + [(1, 3, None, 1), (2, 5, 20.0, 0), (2, 5, 20.0, 0), (None, 1, 0.0, 0)]
+    steps = spark.createDataFrame(rows, "pid long, Time int, x double, filed int")
+    steps.select("pid", "Time", *[F.col("x").alias(c) for c in panel_value_columns()], F.lit("train").alias("cohort"),
+                 F.timestamp_seconds("filed").alias("charted_at")).write.parquet(str(tmp_path / "patient_steps.parquet"))
+    got = panel_jobs.run_panel_masked_features(spark, str(tmp_path))
+    windows = [n.output().mkString(" ") for n in _nodes(got._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Window"]
+    assert windows and not any("Heartrate" in columns for columns in windows)
+    want = {(1, k): ((k + 2) / 20, 1) for k in range(2, 13)} | {(1, 1): (0.5, 0), (2, 1): (1.0, 1)}
+    want |= {(p, k): (None, None) for p in (2, None) for k in range(2, 13)}
+    found = got.where("feature = 'Heartrate'").collect()
+    assert {(r.pid, r.step): (r.value, r.present) for r in found} == want and len(found) == len(want)
+
+
 def test_distinct_entities_matches_sql(spark, odd):
     got = panel_jobs.run_distinct_entities(spark, odd)
     cols = ["cohort", "n_rows", "n_stays", "n_steps", "max_rows_per_stay"]
