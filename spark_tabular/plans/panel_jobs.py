panel_series_features: keep only the columns it needs of the cleaned panel

Symptom: The job cleans, keeps and reads again 33 measures that its features never use.
Evidence: The cleaned panel was kept with all 37 measures and read three times from there; on 1.7 million chart rows these reads and those of the stays' table came to 1,058 MB (Spark's event log), and 121 MB were shuffled for cleaning.
Fix: The four vitals, age, cohort and keys are chosen before the panel is kept, so the scan, the cleaning sort and all later reads leave out the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 895 -> 746 s, shuffle 3.01 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 3.63 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3165 -> 2004 s, shuffle 18.05 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 60.38 -> 21.77 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 974 -> 633 s, shuffle 2.71 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 3.17 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -137,7 +137,8 @@ def run_panel_summary_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_panel_series_features(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
     """Four vitals laid out by step (scaled with training-row statistics, missing as 0), with
     scaled age, raw counts and raw slopes (0 when undefined)."""
-    panel = load_panel(spark, data_dir).persist()
+    # Other measures are left out before the panel is kept, so they are never read, sorted or held.
+    panel = load_panel(spark, data_dir).select("pid", "Time", "cohort", "Age", *SERIES_VITALS).persist()
     vstats = fit_standardizer(panel.where(F.col("cohort") == "train"), SERIES_VITALS)
     scaled = [F.coalesce(standardize_column(v, vstats[v]), F.lit(0.0)).alias(f"_z_{v}") for v in SERIES_VITALS]
     stepped = first_steps(panel.select("pid", "Time", *scaled), steps)

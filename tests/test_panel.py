@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spark_tabular.operators.panel import first_steps
 from spark_tabular.plans import panel_jobs, panel_sql
 from spark_tabular.sources.panel import panel_value_columns
+from spark_tabular.sources.tables import MEASURES
 from tests.conftest import assert_same_rows, duck
 
 SUMMARY_COLS = ["pid", "measure", "age", "value_n", "value_avg", "value_min", "value_max", "value_diff", "value_slope"]
@@ -141,6 +142,23 @@ def test_masked_features_number_hours_without_sorting_their_values(spark, tmp_pa
     assert {(r.pid, r.step): (r.value, r.present) for r in found} == want and len(found) == len(want)
 
 
+def test_series_features_read_only_their_vitals(spark, tmp_path):
+    # Made-up chart rows: stay 1 has 13 hours, the first of them twice, stay 2 one hour without a value, one row no stay.
+    rows = [(1, t, 40.0, float(t)) for t in (*range(13, 0, -1), 1)] + [(2, 5, 60.0, None), (None, 1, 50.0, 7.0)]
+    steps = spark.createDataFrame(rows, "pid long, Time int, Age double, x double")
+    steps.select("pid", "Time", "Age", *[F.col("x").alias(m) for m in MEASURES], F.lit("train").alias("cohort"),
+                 F.timestamp_seconds(F.lit(0)).alias("charted_at")).write.parquet(str(tmp_path / "patient_steps.parquet"))
+    got = panel_jobs.run_panel_series_features(spark, str(tmp_path))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "ABPs" not in plan
+    found = {r.pid: r for r in got.collect()}
+    want = {1: (-1.0, [(k - 7) / 14 ** 0.5 for k in range(1, 13)], 13, 1.0), 2: (1.0, [0.0] + [None] * 11, 0, 0.0), None: (0.0, [None] * 12, 1, 0.0)}
+    assert found.keys() == want.keys() and got.count() == 3
+    for pid, (age, values, n, slope) in want.items():
+        r = found[pid]
+        assert (r.Age, r.SpO2_n, r.SpO2_slope) == pytest.approx((age, n, slope)) and [r[f"SpO2_{k}"] for k in range(1, 13)] == pytest.approx(values)
+
+
 def test_distinct_entities_matches_sql(spark, odd):
     got = panel_jobs.run_distinct_entities(spark, odd)
     cols = ["cohort", "n_rows", "n_stays", "n_steps", "max_rows_per_stay"]
